@@ -92,3 +92,14 @@ def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
         return df
     except Exception:
         return None
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A content hash of ``df``: row count and an order-free sum of row hashes.
+
+    Computed as one distributed aggregate; equal tables give equal prints.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']:x}-{int(row['h'] or 0) % (1 << 64):016x}"
