@@ -49,7 +49,10 @@ def storage_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="costspark-")
+    # A local session keeps one folder per user, so models fitted in one
+    # session are found by the next one over the same catalog.
+    folder = os.path.join(tempfile.gettempdir(), f"costspark-store-{os.getuid()}")
+    os.makedirs(folder, exist_ok=True)
     sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
     return folder
