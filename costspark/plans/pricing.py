@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costspark.functions import labels as L
 from costspark.functions.numbers import is_plain_number, money_sum, nan_to_null, parse_plain_number
-from costspark.functions.text import MISSING_DESCRIPTION, feature_text
+from costspark.functions.text import feature_text
 from costspark.operators import budget as B
 from costspark.operators import model_store, rate_model
 from costspark.plans.budget import fit_bills
@@ -168,5 +168,3 @@ def startup_load_and_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         [(catalog.count(), s["rows_used"], s["rows_excluded"], s["vocabulary_size"], reused)],
         "catalog_rows long, rows_used long, rows_excluded long, vocabulary_size long, model_reused boolean")
 
-
-__all__ = ["quote", "price_lines", "MISSING_DESCRIPTION"]
