@@ -70,3 +70,16 @@ def sheet_bills_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "category", "adjusted"), f"{root}/lines")
     B.decision_log(summaries, cols).write.parquet(f"{root}/decision_log")
     return out
+
+
+def bill_workbook_sink(spark: SparkSession, data_dir: str, sheet: str = "Priced_BQ") -> DataFrame:
+    """Each priced bill written as its own workbook in a new folder; returns the manifest."""
+    import datetime as dt
+
+    from costspark.sources.workbook import write_workbooks
+
+    lines = table(spark, data_dir, "priced_lines")
+    run_time = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    root = new_folder(spark, "workbooks")
+    manifest = write_workbooks(lines, f"{root}/files", sheet, run_time)
+    return write_snapshot(manifest, f"{root}/manifest")

@@ -38,24 +38,22 @@ def build_session(app_name: str = "costspark", cores: str = "*", shuffle_partiti
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for snapshots, models and quarantine tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session with no
-    setting gets a fresh folder of its own; a cluster session must name one.
+    It is the cluster's ``spark.checkpoint.dir`` setting.  Only a local session
+    with no setting gets a folder of its own; a cluster session must name one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    # A local session keeps one folder per user, so models fitted in one
-    # session are found by the next one over the same catalog.
-    folder = os.path.join(tempfile.gettempdir(), f"costspark-store-{os.getuid()}")
-    os.makedirs(folder, exist_ok=True)
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    setting = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not setting:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        # A local session keeps one folder per user, so models fitted in one
+        # session are found by the next one over the same catalog.
+        setting = os.path.join(tempfile.gettempdir(), f"costspark-store-{os.getuid()}")
+        os.makedirs(setting, exist_ok=True)
+        spark.conf.set("spark.checkpoint.dir", setting)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(setting)
+    return setting.rstrip("/")
 
 
 def new_folder(spark: SparkSession, kind: str) -> str:
