@@ -94,3 +94,55 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy(key_col).agg(F.max("confidence").alias("confidence"))
+
+
+# Terms held by at most this many distinct catalog vectors are joined on.
+RARE_TERM_POSTINGS = 1000
+
+
+def approximate_best_match(requests: DataFrame, catalog: DataFrame, key_col: str = "text",
+                           max_postings: int = RARE_TERM_POSTINGS) -> DataFrame:
+    """``key_col`` and a ``confidence`` never above the exact best match, by shuffle joins only.
+
+    For catalogs too large to compare with every request.  The value is the
+    largest of three lower bounds of the exact best dot product:
+
+    * exact scores against candidates that share a rare term with the request
+      (a term of at most ``max_postings`` catalog vectors, so every term's
+      posting list, and with it the candidate join, is bounded);
+    * 1 for a request whose vector equals a catalog vector;
+    * for every term, the request weight times the largest catalog weight of
+      that term, which one catalog vector reaches on that term alone.
+
+    A request with no vocabulary term gets 0, as it would exactly.
+    """
+    cat = catalog.select("vec").filter(F.size("vec") > 0).distinct().withColumn("cid", F.xxhash64("vec"))
+    req = requests.select(key_col, "vec").filter(F.size("vec") > 0)
+    cat_terms = cat.select("cid", F.explode("vec").alias("e")).select(
+        "cid", F.col("e.index").alias("index"), F.col("e.weight").alias("wc"))
+    term_stats = cat_terms.groupBy("index").agg(F.count(F.lit(1)).alias("postings"),
+                                                F.max("wc").alias("max_wc"))
+    req_terms = req.select(key_col, F.explode("vec").alias("e")).select(
+        key_col, F.col("e.index").alias("index"), F.col("e.weight").alias("wq"))
+
+    single = (req_terms.join(term_stats, "index")
+              .groupBy(key_col).agg(F.max(F.col("wq") * F.col("max_wc")).alias("confidence")))
+    identical = (req.withColumn("cid", F.xxhash64("vec"))
+                 .join(cat.select("cid", F.col("vec").alias("cvec")), "cid")
+                 .filter(F.col("vec") == F.col("cvec"))
+                 .select(key_col, F.lit(1.0).alias("confidence")))
+    rare = term_stats.filter(F.col("postings") <= max_postings).select("index")
+    pairs = (req_terms.join(rare, "index").select(key_col, "index")
+             .join(cat_terms.join(rare, "index"), "index")
+             .select(key_col, "cid").distinct())
+    cat_maps = cat.select("cid", F.map_from_entries(
+        F.transform("vec", lambda e: F.struct(e["index"], e["weight"]))).alias("cmap"))
+    scored = (pairs.join(req, key_col).join(cat_maps, "cid")
+              .select(key_col, F.aggregate(
+                  "vec", F.lit(0.0),
+                  lambda acc, e: acc + e["weight"] * F.coalesce(F.try_element_at("cmap", e["index"]), F.lit(0.0))
+              ).alias("confidence")))
+    best = (single.unionByName(identical).unionByName(scored)
+            .groupBy(key_col).agg(F.max("confidence").alias("confidence")))
+    return (requests.select(key_col).distinct().join(best, key_col, "left")
+            .select(key_col, F.least(F.lit(1.0), F.coalesce("confidence", F.lit(0.0))).alias("confidence")))

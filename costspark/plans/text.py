@@ -129,3 +129,18 @@ def low_confidence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("bill_id", "line_no",
                     F.coalesce(F.col("description"), F.lit(MISSING_DESCRIPTION)).alias("description"),
                     "location", "confidence"))
+
+
+def similarity_confidence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate best-match confidence per request, by shuffle joins on rare terms.
+
+    Never above the exact value; meant for catalogs too large to broadcast.
+    """
+    index = ConfidenceIndex.fit(table(spark, data_dir, "rate_entries"))
+    rows = _request_texts(spark, data_dir).select("request_id", "text")
+    vecs = tfidf.text_vectors(rows, index.vocab)
+    texts = rows.select("text").distinct().join(vecs, "text", "left")
+    texts = texts.withColumn("vec", F.coalesce("vec", F.array().cast(vecs.schema["vec"].dataType)))
+    scores = similarity.approximate_best_match(texts, index.vectors)
+    return rows.join(scores, "text", "left").select(
+        "request_id", F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
