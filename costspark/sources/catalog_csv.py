@@ -34,6 +34,11 @@ _CSV_OPTIONS = {
 _TYPES = {"entry_id": "long", "rate": "double", "entered_at": "timestamp"}
 
 
+# A quoted empty field is read as this marker and then turned back into the
+# empty string; an unquoted empty field is null.  Spark would read both as null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 class MissingColumnsError(ValueError):
     """A catalog file lacks a required column."""
 
@@ -65,6 +70,7 @@ def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS)
            .option("multiLine", "true")
            .option("inferSchema", "false")
            .option("mode", "FAILFAST")
+           .option("emptyValue", _EMPTY_MARK)
            .csv(path))
     missing = [c for c in required if c not in raw.columns]
     if missing:
@@ -78,7 +84,7 @@ def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS)
         elif c in _TYPES:
             exprs.append(col.cast(_TYPES[c]).alias(c))
         else:
-            exprs.append(col.alias(c))
+            exprs.append(F.when(col == _EMPTY_MARK, F.lit("")).otherwise(col).alias(c))
     out = raw.select(*exprs)
     if "rate" in present:
         out = out.withColumn("rate", nan_to_null(F.col("rate")))
