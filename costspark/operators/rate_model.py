@@ -35,7 +35,7 @@ class ForestParams:
     max_depth: int = MAX_DEPTH
     seed: int = SEED
     max_bins: int = 32
-    max_memory_mb: int = 4096
+    max_memory_mb: int = 256
 
 
 @dataclass

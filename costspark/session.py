@@ -95,6 +95,28 @@ def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def stored_result(spark: SparkSession, folder: str) -> DataFrame | None:
+    """A finished result stored by :func:`store_result` under ``folder``, or None."""
+    try:
+        done = sorted(r["path"] for r in spark.read.parquet(f"{folder}/*.done").collect())
+    except Exception:
+        return None
+    return spark.read.parquet(done[0]) if done else None
+
+
+def store_result(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a new attempt under ``folder`` and mark it finished; returns it read back.
+
+    The marker is written after the data, so a write stopped half way leaves an
+    attempt without a marker, which :func:`stored_result` never returns.
+    """
+    spark = df.sparkSession
+    attempt = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    spark.createDataFrame([(attempt,)], "path string").coalesce(1).write.parquet(f"{attempt}.done")
+    return spark.read.parquet(attempt)
+
+
 def fingerprint(df: DataFrame) -> str:
     """A content hash of ``df``: row count and an order-free sum of row hashes.
 
