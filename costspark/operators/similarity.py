@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costspark.session import storage_root
+
 # Most stored (term, weight) pairs one broadcast block may hold.
 BLOCK_NNZ = 4_000_000
 # Catalog rows densified at once inside a task, and request rows multiplied at once.
@@ -81,6 +83,13 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
     if n_rows == 0:
         return requests.select(key_col, F.lit(0.0).alias("confidence"))
     n_blocks = max(1, -(-nnz // block_nnz))
+    if n_blocks > 1:
+        # Every block pass scans the requests and the catalog again; cut the
+        # requests' lineage into the checkpoint folder and keep the catalog
+        # vectors while the blocks are collected.
+        storage_root(spark)
+        req = req.checkpoint(eager=True)
+        cat = cat.persist()
     parts = []
     for b in range(n_blocks):
         block = cat if n_blocks == 1 else cat.filter(
@@ -90,6 +99,7 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
         parts.append(req.mapInPandas(_kernel(bc, width, key_col), schema))
     if len(parts) == 1:
         return parts[0]
+    cat.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

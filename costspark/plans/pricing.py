@@ -127,6 +127,16 @@ def _priced_bills(spark: SparkSession, data_dir: str) -> DataFrame:
                        table(spark, data_dir, "locations"), model)
 
 
+def price_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unpriced bill line, kept once with all its columns, priced by the rate model.
+
+    Appends ``AI_Rate``, ``Total_Cost``, ``Confidence_%`` and ``Status``.
+    """
+    return _priced_bills(spark, data_dir).select(
+        "bill_id", "line_no", "item_ref", "description", "unit", "quantity", "loaded_at",
+        "AI_Rate", "Total_Cost", "Confidence_%", "Status")
+
+
 def priced_bill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bill: lines, total cost, and counts of low-confidence and failed lines."""
     priced = _priced_bills(spark, data_dir)

@@ -107,3 +107,29 @@ def test_conflicting_rates_show_the_oldest(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r["entries"], r["distinct_rates"], r["shown_rate"], r["min_rate"], r["max_rate"]) == (3, 2, None, 5.0, 7.0)
+
+
+def test_unusable_catalog_is_seeded_and_kept(spark, tmp_path):
+    from costspark.plans.catalog import load_or_seed
+
+    bad = str(tmp_path / "catalog_csv")
+    spark.createDataFrame([("Paint", "Ltr")], "description string, unit string").write.option(
+        "header", True).csv(bad)
+    before = sorted(p.name for p in (tmp_path / "catalog_csv").iterdir())
+    items = spark.createDataFrame([(2, "Bar", "kg", 100.0), (1, "Paint", "Ltr", 125.0)],
+                                  "item_id long, description string, unit string, base_rate double")
+    seed, seeded = load_or_seed(spark, bad, items, _locations(spark), fmt="csv")
+    rows = seed.orderBy("entry_id").collect()
+    assert seeded and len(rows) == 10
+    assert [(r["entry_id"], r["description"], r["location"], r["rate"]) for r in rows[:2]] == [
+        (1, "Paint", "Nairobi", 125.0), (2, "Paint", "Mombasa", 135.0)]
+    assert sorted(p.name for p in (tmp_path / "catalog_csv").iterdir()) == before
+
+
+def test_usable_catalog_is_loaded(spark, tmp_path):
+    from costspark.plans.catalog import load_or_seed
+
+    good = str(tmp_path / "catalog")
+    spark.createDataFrame([(1, "Paint", "Ltr", "Nairobi", float("nan"))], CATALOG).write.parquet(good)
+    cat, seeded = load_or_seed(spark, good, None, None)
+    assert not seeded and [tuple(r) for r in cat.collect()] == [(1, "Paint", "Ltr", "Nairobi", None)]
