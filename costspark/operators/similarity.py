@@ -75,21 +75,28 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
     should already be distinct.  Zero vectors and an empty catalog give 0.
     """
     spark = requests.sparkSession
-    cat = catalog.select("vec").filter(F.size("vec") > 0)
+    # The size check and the block collection both read the catalog vectors;
+    # keep them for the length of this call so they are computed once.
+    cat = catalog.select("vec").filter(F.size("vec") > 0).persist()
     stats = cat.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("vec")).alias("nnz")).first()
     n_rows, nnz = int(stats["rows"] or 0), int(stats["nnz"] or 0)
-    req = requests.select(key_col, F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w"))
+    # The kernel is CPU-bound per row.  Adaptive execution would merge the
+    # small distinct-text shuffle into a few partitions; an explicit count
+    # spreads the rows over every core (or every shuffle partition on a cluster).
+    parallel = max(2 * spark.sparkContext.defaultParallelism,
+                   int(spark.conf.get("spark.sql.shuffle.partitions")))
+    req = (requests.select(key_col, F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w"))
+           .repartition(parallel))
     schema = f"`{key_col}` {requests.schema[key_col].dataType.simpleString()}, confidence double"
     if n_rows == 0:
+        cat.unpersist()
         return requests.select(key_col, F.lit(0.0).alias("confidence"))
     n_blocks = max(1, -(-nnz // block_nnz))
     if n_blocks > 1:
-        # Every block pass scans the requests and the catalog again; cut the
-        # requests' lineage into the checkpoint folder and keep the catalog
-        # vectors while the blocks are collected.
+        # Every block pass scans the requests again; cut their lineage into
+        # the checkpoint folder.
         storage_root(spark)
         req = req.checkpoint(eager=True)
-        cat = cat.persist()
     parts = []
     for b in range(n_blocks):
         block = cat if n_blocks == 1 else cat.filter(
@@ -97,9 +104,9 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
         arrays = _catalog_block(block)
         bc = spark.sparkContext.broadcast(arrays)
         parts.append(req.mapInPandas(_kernel(bc, width, key_col), schema))
+    cat.unpersist()
     if len(parts) == 1:
         return parts[0]
-    cat.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -79,3 +79,24 @@ def test_quote_errors(spark, model):
     assert out[1]["unit"] == "No." and out[1]["band"] == "High Trust"
     assert (out[2]["error"], out[3]["error"], out[4]["error"]) == ("location", "quantity", "quantity")
     assert out[2]["rate"] is None
+
+
+def test_stream_quotes_equal_batch_quotes_after_restart(spark, model):
+    from costspark.streaming import quotes
+
+    locs = spark.createDataFrame([("Nairobi",), ("Mombasa",)], "location string")
+    catalog = _catalog(spark)
+    schema = "request_id long, description string, location string, quantity double, requested_at timestamp"
+    first = spark.createDataFrame([(1, "Wall paint", "Nairobi", 2.0, None), (2, "Steel bar", "Mombasa", 1.0, None)],
+                                  schema)
+    second = spark.createDataFrame([(3, None, "Nairobi", 1.0, None), (4, "Wall paint", "Thika", 1.0, None)], schema)
+    src, sink = tempfile.mkdtemp(), os.path.join(tempfile.mkdtemp(), "quotes")
+    first.coalesce(1).write.parquet(os.path.join(src, "a"))
+    quotes.run(spark, src + "/*", catalog, locs, model, sink)
+    second.coalesce(1).write.parquet(os.path.join(src, "b"))
+    quotes.run(spark, src + "/*", catalog, locs, model, sink)
+    streamed = quotes.run(spark, src + "/*", catalog, locs, model, sink)
+    batch = quote(first.unionByName(second), catalog, locs, model)
+    a = sorted(tuple(r) for r in streamed.select(*batch.columns).collect())
+    b = sorted(tuple(r) for r in batch.collect())
+    assert a == b and len(a) == 4
