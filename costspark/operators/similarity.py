@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costspark.session import storage_root
+from costspark.session import new_folder, storage_root, write_snapshot
 
 # Most stored (term, weight) pairs one broadcast block may hold.
 BLOCK_NNZ = 4_000_000
@@ -133,8 +133,13 @@ def approximate_best_match(requests: DataFrame, catalog: DataFrame, key_col: str
 
     A request with no vocabulary term gets 0, as it would exactly.
     """
-    cat = catalog.select("vec").filter(F.size("vec") > 0).distinct().withColumn("cid", F.xxhash64("vec"))
-    req = requests.select(key_col, "vec").filter(F.size("vec") > 0)
+    # Both sides feed several joins below; write them once to the shared
+    # storage folder so the vectors are computed once and lineage is cut.
+    cat = write_snapshot(catalog.select("vec").filter(F.size("vec") > 0).distinct()
+                         .withColumn("cid", F.xxhash64("vec")),
+                         new_folder(requests.sparkSession, "work/approx_catalog"))
+    req = write_snapshot(requests.select(key_col, "vec").filter(F.size("vec") > 0),
+                         new_folder(requests.sparkSession, "work/approx_requests"))
     cat_terms = cat.select("cid", F.explode("vec").alias("e")).select(
         "cid", F.col("e.index").alias("index"), F.col("e.weight").alias("wc"))
     term_stats = cat_terms.groupBy("index").agg(F.count(F.lit(1)).alias("postings"),
