@@ -35,22 +35,32 @@ def build_session(app_name: str = "costspark", cores: str = "*", shuffle_partiti
     return builder.getOrCreate()
 
 
+# Session key that may point the storage root at a subfolder of the shared
+# folder, for example one per run; it can be set on a running session.
+STORAGE_ROOT_KEY = "costspark.storage.root"
+
+# Local sessions with no checkpoint folder get one of their own, kept here.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for snapshots, models and quarantine tables.
 
-    It is the cluster's ``spark.checkpoint.dir`` setting.  Only a local session
-    with no setting gets a folder of its own; a cluster session must name one.
+    It is ``costspark.storage.root`` when set, else the cluster's
+    ``spark.checkpoint.dir``.  Only a local session with neither gets a
+    folder of its own; a cluster session must name one.
     """
     sc = spark.sparkContext
-    setting = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    setting = (spark.conf.get(STORAGE_ROOT_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
+               or sc.getConf().get("spark.checkpoint.dir", None))
     if not setting:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        # A local session keeps one folder per user, so models fitted in one
-        # session are found by the next one over the same catalog.
-        setting = os.path.join(tempfile.gettempdir(), f"costspark-store-{os.getuid()}")
+        # One folder per user, so models fitted in one local session are found
+        # by the next one over the same catalog.
+        setting = _LOCAL_ROOTS.setdefault(
+            sc.applicationId, os.path.join(tempfile.gettempdir(), f"costspark-store-{os.getuid()}"))
         os.makedirs(setting, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", setting)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(setting)
     return setting.rstrip("/")
