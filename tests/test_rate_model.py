@@ -100,3 +100,26 @@ def test_stream_quotes_equal_batch_quotes_after_restart(spark, model):
     a = sorted(tuple(r) for r in streamed.select(*batch.columns).collect())
     b = sorted(tuple(r) for r in batch.collect())
     assert a == b and len(a) == 4
+
+
+def test_price_then_fit_changes_one_category_per_bill(spark, model):
+    from costspark.operators.budget import LineColumns
+    from costspark.plans.budget import fit_bills
+
+    locs = spark.createDataFrame([("Nairobi",)], "location string")
+    bills = spark.createDataFrame([(1, "Nairobi", 1.0), (2, "Nairobi", 1e9), (3, "Nairobi", None)],
+                                  "bill_id long, location string, target_budget double")
+    lines = spark.createDataFrame(
+        [(b, n, d, q) for b in (1, 2, 3) for n, (d, q) in enumerate(
+            [("Wall paint", "10"), ("Concrete footing", "3"), ("Steel bar", "40"), ("Timber door", "x2")], start=1)],
+        "bill_id long, line_no long, description string, quantity string")
+    priced = price_lines(lines, bills.select("bill_id", "location"), locs, model)
+    cols = LineColumns(description="description", quantity="quantity_value", rate="AI_Rate", amount="Total_Cost")
+    fitted, summaries = fit_bills(priced, bills.select("bill_id", "target_budget"), cols)
+    rows = fitted.collect()
+    for b in (1, 2, 3):
+        changed = {r["category"] for r in rows if r["bill_id"] == b and r["adjusted"]}
+        assert len(changed) <= 1
+    assert {r["bill_id"]: r["outcome"] for r in summaries.collect()} == {1: "over", 2: "under", 3: "within"}
+    errors = [r for r in rows if r["Status"].startswith("Error:")]
+    assert len(errors) == 3 and all(r["AI_Rate"] == 0.0 and r["Total_Cost"] == 0.0 for r in errors)
