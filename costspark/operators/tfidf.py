@@ -35,12 +35,6 @@ def training_rows(catalog: DataFrame) -> DataFrame:
     return catalog.filter(ok).withColumn("text", feature_text(F.col("description"), F.col("location")))
 
 
-def term_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row per text and distinct term with its count."""
-    exploded = texts.select(F.col(text_col).alias("text"), F.explode(terms(F.col(text_col))).alias("term"))
-    return exploded.groupBy("text", "term").agg(F.count(F.lit(1)).alias("count"))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Vocabulary terms in term order with their IDF; ``n_texts`` is the training row count."""

@@ -27,10 +27,6 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "rate_entries")
 
 
-def _known_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_broadcast(table(spark, data_dir, "locations").select(F.col("location").alias("_known")))
-
-
 def rate_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or reuse) the rate model on the catalog and report what it trained on."""
     model, _ = model_store.fitted(_catalog(spark, data_dir))
