@@ -124,42 +124,47 @@ def apply_edits(catalog: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
 def apply_in_order(catalog: DataFrame, changes: DataFrame, insert_base: int) -> tuple[DataFrame, DataFrame, int]:
     """Apply changes one at a time in ``change_id`` order, as they arrived.
 
-    An update of a present entry replaces its values; a delete removes it; an
-    update or delete of an absent or already deleted entry is rejected.  As a
-    deleted entry never returns, the result per entry needs only the first
-    delete and the last update before it, found with two aggregates instead of
-    a fold over each entry's history.  Inserts get ids after ``insert_base``.
+    Inserts get ids after ``insert_base`` by ``change_id``, and an inserted
+    entry exists from its insert on.  An update of an existing entry replaces
+    its values; a delete removes it; an update or delete of an entry that does
+    not exist at that point (never created, not yet inserted, or already
+    deleted) is rejected.  As a deleted entry never returns, the result per
+    entry needs only its first delete and its last update before it, found
+    with two aggregates instead of a fold over each entry's history.
     Returns the catalog, the rejected changes and the next insert base.
     """
-    cat = clean_rates(catalog).select(*CATALOG_COLUMNS)
+    cat = (clean_rates(catalog).select(*CATALOG_COLUMNS)
+           .withColumn("_born", F.lit(None).cast("long")))
     ch = changes.withColumn("op", normalized_op(F.col("op")))
-    targeted = ch.filter(F.col("op").isin(UPDATE, DELETE) & F.col("entry_id").isNotNull())
-    first_delete = targeted.groupBy("entry_id").agg(
-        F.min(F.when(F.col("op") == DELETE, F.col("change_id"))).alias("_first_delete"))
-    present = cat.select("entry_id", F.lit(True).alias("_present"))
-    checked = ch.join(first_delete, "entry_id", "left").join(present, "entry_id", "left")
-    reason = (F.when(~F.col("op").isin(INSERT, UPDATE, DELETE) | F.col("op").isNull(), F.lit("op"))
-              .when(F.col("op") == INSERT, F.lit(None).cast("string"))
-              .when(F.col("entry_id").isNull() | F.col("_present").isNull(), F.lit("missing_entry"))
+    inserts = ch.filter(F.col("op") == INSERT).drop("entry_id").withColumn("rate", nan_to_null(F.col("rate")))
+    n_inserts = inserts.count()
+    created = number_after(inserts, insert_base, "change_id").select(
+        *CATALOG_COLUMNS, F.col("change_id").alias("_born"))
+    base = cat.unionByName(created)
+    exists = base.select("entry_id", "_born", F.lit(True).alias("_exists"))
+    targeted = ch.filter(F.col("op").isin(UPDATE, DELETE))
+    live = F.col("_exists") & (F.col("_born").isNull() | (F.col("change_id") > F.col("_born")))
+    checked = targeted.join(exists, "entry_id", "left").withColumn("_live", F.coalesce(live, F.lit(False)))
+    first_delete = (checked.filter("_live").groupBy("entry_id")
+                    .agg(F.min(F.when(F.col("op") == DELETE, F.col("change_id"))).alias("_first_delete")))
+    checked = checked.join(first_delete, "entry_id", "left")
+    reason = (F.when(~F.col("_live"), F.lit("missing_entry"))
               .when(F.col("change_id") > F.col("_first_delete"), F.lit("deleted_entry")))
     checked = checked.withColumn("reason", reason)
-    accepted = checked.filter(F.col("reason").isNull())
-    rejects = checked.filter(F.col("reason").isNotNull()).drop("_first_delete", "_present")
-
-    edits = accepted.filter(F.col("op").isin(UPDATE, DELETE))
+    unknown = (ch.filter(~F.col("op").isin(INSERT, UPDATE, DELETE) | F.col("op").isNull())
+               .withColumn("reason", F.lit("op")))
+    rejects = (checked.filter(F.col("reason").isNotNull()).drop("_born", "_exists", "_live", "_first_delete")
+               .unionByName(unknown))
+    edits = checked.filter(F.col("reason").isNull())
     last = edits.groupBy("entry_id").agg(
         F.max(F.when(F.col("op") == DELETE, F.lit(1)).otherwise(F.lit(0))).alias("_deleted"),
         F.max_by(F.struct("description", "unit", "location", "rate"),
                  F.when(F.col("op") == UPDATE, F.col("change_id"))).alias("_values"))
-    kept = cat.join(last.select("entry_id"), "entry_id", "left_anti")
+    kept = base.join(last.select("entry_id"), "entry_id", "left_anti").drop("_born")
     updated = last.filter(F.col("_deleted") == 0).select(
         "entry_id", "_values.description", "_values.unit", "_values.location",
         nan_to_null(F.col("_values.rate")).alias("rate"))
-    inserts = accepted.filter(F.col("op") == INSERT).drop("entry_id")
-    inserts = inserts.withColumn("rate", nan_to_null(F.col("rate")))
-    n_inserts = inserts.count()
-    new_rows = number_after(inserts, insert_base, "change_id").select(*CATALOG_COLUMNS)
-    return kept.unionByName(updated).unionByName(new_rows), rejects, insert_base + n_inserts
+    return kept.unionByName(updated), rejects, insert_base + n_inserts
 
 
 def first_entry_value(catalog: DataFrame, keys: list[str], value: str) -> DataFrame:

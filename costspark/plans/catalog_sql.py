@@ -99,22 +99,25 @@ SELECT m.mx + n.k + row_number() OVER (ORDER BY review_id), description, unit, l
 
 STREAMING_CATALOG_CHANGES_SQL = f"""
 WITH c AS (SELECT *, lower(trim(op)) AS o FROM catalog_changes),
-e AS ({CATALOG_ROWS_SQL}),
-fd AS (SELECT entry_id, min(change_id) FILTER (WHERE o = 'delete') AS first_delete
-       FROM c WHERE o IN ('update', 'delete') GROUP BY entry_id),
-acc AS (SELECT c.* FROM c JOIN e USING (entry_id) LEFT JOIN fd USING (entry_id)
-        WHERE c.o IN ('update', 'delete') AND (fd.first_delete IS NULL OR c.change_id <= fd.first_delete)),
+m AS (SELECT max(entry_id) AS mx FROM rate_entries),
+base AS (
+  SELECT entry_id, description, unit, location, {_RATE} AS rate, NULL::BIGINT AS born FROM rate_entries
+  UNION ALL
+  SELECT m.mx + row_number() OVER (ORDER BY change_id), description, unit, location, {_RATE}, change_id
+  FROM c, m WHERE o = 'insert'
+),
+live AS (SELECT c.* FROM c JOIN base b USING (entry_id)
+         WHERE c.o IN ('update', 'delete') AND (b.born IS NULL OR c.change_id > b.born)),
+fd AS (SELECT entry_id, min(change_id) FILTER (WHERE o = 'delete') AS first_delete FROM live GROUP BY entry_id),
+acc AS (SELECT live.* FROM live LEFT JOIN fd USING (entry_id)
+        WHERE fd.first_delete IS NULL OR live.change_id <= fd.first_delete),
 deleted AS (SELECT DISTINCT entry_id FROM acc WHERE o = 'delete'),
 upd AS (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY change_id DESC) AS rn
-        FROM acc WHERE o = 'update'),
-m AS (SELECT max(entry_id) AS mx FROM rate_entries)
-SELECT * FROM e WHERE entry_id NOT IN (SELECT entry_id FROM acc)
+        FROM acc WHERE o = 'update')
+SELECT entry_id, description, unit, location, rate FROM base WHERE entry_id NOT IN (SELECT entry_id FROM acc)
 UNION ALL
 SELECT entry_id, description, unit, location, {_RATE} FROM upd
 WHERE rn = 1 AND entry_id NOT IN (SELECT entry_id FROM deleted)
-UNION ALL
-SELECT m.mx + row_number() OVER (ORDER BY change_id), description, unit, location, {_RATE}
-FROM c, m WHERE o = 'insert'
 """
 
 CATALOG_DESCRIPTIONS_SQL = """

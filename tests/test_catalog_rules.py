@@ -133,3 +133,17 @@ def test_usable_catalog_is_loaded(spark, tmp_path):
     spark.createDataFrame([(1, "Paint", "Ltr", "Nairobi", float("nan"))], CATALOG).write.parquet(good)
     cat, seeded = load_or_seed(spark, good, None, None)
     assert not seeded and [tuple(r) for r in cat.collect()] == [(1, "Paint", "Ltr", "Nairobi", None)]
+
+
+def test_in_order_changes_may_target_entries_inserted_earlier(spark):
+    cat = spark.createDataFrame([(1, "A", "kg", "Nairobi", 1.0)], CATALOG)
+    ch = spark.createDataFrame([(10, "update", 3, "early", "kg", "Nairobi", 9.0),
+                                (11, "insert", None, "B", "kg", "Kisumu", 2.0),
+                                (12, "insert", None, "C", "kg", "Kisumu", 3.0),
+                                (13, "update", 3, "C2", "m", "Mombasa", 4.0),
+                                (14, "delete", 2, None, None, None, None)], CHANGES)
+    result, rejects, next_id = C.apply_in_order(cat, ch, 1)
+    assert sorted(tuple(r) for r in result.collect()) == [(1, "A", "kg", "Nairobi", 1.0),
+                                                         (3, "C2", "m", "Mombasa", 4.0)]
+    assert {r["change_id"]: r["reason"] for r in rejects.collect()} == {10: "missing_entry"}
+    assert next_id == 3
