@@ -55,7 +55,12 @@ class RateModel:
                         array_to_vector(tfidf.dense_features(vec, self.vocab.size)).alias("features"))
 
     def predict_texts(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
-        """``text``, ``predicted_rate`` (floored at 0) and ``confidence`` per distinct text."""
+        """``text``, ``predicted_rate`` (floored at 0) and ``confidence`` per distinct text.
+
+        Raises ``ValueError`` when the model has not been fitted.
+        """
+        if self.forest is None or self.vectors is None:
+            raise ValueError("the rate model is not fitted")
         feats = self.features(texts, text_col)
         pred = self.forest.transform(feats).select(
             "text", "vec", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_rate"))

@@ -123,3 +123,9 @@ def test_price_then_fit_changes_one_category_per_bill(spark, model):
     assert {r["bill_id"]: r["outcome"] for r in summaries.collect()} == {1: "over", 2: "under", 3: "within"}
     errors = [r for r in rows if r["Status"].startswith("Error:")]
     assert len(errors) == 3 and all(r["AI_Rate"] == 0.0 and r["Total_Cost"] == 0.0 for r in errors)
+
+
+def test_predicting_without_a_fitted_model_is_an_error(spark, model):
+    unfitted = rate_model.RateModel(model.vocab, None, None, {})
+    with pytest.raises(ValueError):
+        unfitted.predict_texts(spark.createDataFrame([("Wall paint Nairobi",)], "text string"))
