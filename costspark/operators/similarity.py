@@ -113,20 +113,25 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
     return out.groupBy(key_col).agg(F.max("confidence").alias("confidence"))
 
 
-# Terms held by at most this many distinct catalog vectors are joined on.
-RARE_TERM_POSTINGS = 1000
+# A term is rare, and joined on, when at most this share of the distinct
+# catalog vectors hold it, with a floor for small catalogs and a ceiling that
+# bounds the work per term for large ones.
+RARE_TERM_SHARE = 0.02
+RARE_TERM_MIN_POSTINGS = 50
+RARE_TERM_MAX_POSTINGS = 1000
 
 
 def approximate_best_match(requests: DataFrame, catalog: DataFrame, key_col: str = "text",
-                           max_postings: int = RARE_TERM_POSTINGS) -> DataFrame:
+                           max_postings: int | None = None) -> DataFrame:
     """``key_col`` and a ``confidence`` never above the exact best match, by shuffle joins only.
 
     For catalogs too large to compare with every request.  The value is the
     largest of three lower bounds of the exact best dot product:
 
     * exact scores against candidates that share a rare term with the request
-      (a term of at most ``max_postings`` catalog vectors, so every term's
-      posting list, and with it the candidate join, is bounded);
+      (a term of at most ``max_postings`` catalog vectors, by default 2% of
+      them within 50 to 1,000, so every term's posting list, and with it the
+      candidate join, is bounded);
     * 1 for a request whose vector equals a catalog vector;
     * for every term, the request weight times the largest catalog weight of
       that term, which one catalog vector reaches on that term alone.
@@ -153,6 +158,10 @@ def approximate_best_match(requests: DataFrame, catalog: DataFrame, key_col: str
                  .join(cat.select("cid", F.col("vec").alias("cvec")), "cid")
                  .filter(F.col("vec") == F.col("cvec"))
                  .select(key_col, F.lit(1.0).alias("confidence")))
+    if max_postings is None:
+        n_vectors = cat.count()
+        max_postings = min(RARE_TERM_MAX_POSTINGS,
+                           max(RARE_TERM_MIN_POSTINGS, int(RARE_TERM_SHARE * n_vectors)))
     rare = term_stats.filter(F.col("postings") <= max_postings).select("index")
     pairs = (req_terms.join(rare, "index").select(key_col, "index")
              .join(cat_terms.join(rare, "index"), "index")
