@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costspark.operators import bills as BL
 from costspark.operators import budget as B
-from costspark.plans.budget import fit_bills
+from costspark.plans.budget import fit_bills, write_fitted
 from costspark.session import new_folder, table, write_snapshot
 from costspark.sources.workbook import write_workbooks
 
@@ -67,12 +67,9 @@ def sheet_bills_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lines.withColumn("Quantity", qty).withColumnRenamed("row_no", "line_no")
     cols = B.LineColumns(description="Description", quantity="Quantity", rate="AI_Rate", amount="Total_Cost")
     targets = table(spark, data_dir, "bills").select("bill_id", "target_budget")
-    fitted, summaries = fit_bills(lines, targets, cols)
-    root = new_folder(spark, "fitted_workbooks")
-    out = write_snapshot(fitted.select("bill_id", "line_no", "Description", "Quantity", "AI_Rate", "Total_Cost",
-                                       "category", "adjusted"), f"{root}/lines")
-    B.decision_log(summaries, cols).write.parquet(f"{root}/decision_log")
-    return out
+    fitted, _ = fit_bills(lines, targets, cols)
+    return write_fitted(fitted, ["bill_id", "line_no", "Description", "Quantity", "AI_Rate", "Total_Cost",
+                                 "category", "adjusted"], new_folder(spark, "fitted_workbooks"), cols)
 
 
 def bill_workbook_sink(spark: SparkSession, data_dir: str, sheet: str = "Priced_BQ") -> DataFrame:

@@ -15,7 +15,7 @@ from costspark.functions.numbers import is_plain_number, money_sum, nan_to_null,
 from costspark.functions.text import feature_text
 from costspark.operators import budget as B
 from costspark.operators import model_store, rate_model
-from costspark.plans.budget import fit_bills
+from costspark.plans.budget import fit_bills, write_fitted
 from costspark.plans.catalog import load_or_seed, rate_lookups, unit_lookups
 from costspark.session import checked_broadcast, new_folder, table, write_snapshot
 
@@ -157,11 +157,9 @@ def price_and_fit_bills(spark: SparkSession, data_dir: str) -> DataFrame:
                                           "Confidence_%", "Status"), f"{root}/priced")
     cols = B.LineColumns(description="description", quantity="quantity_value", rate="AI_Rate",
                          amount="Total_Cost")
-    fitted, summaries = fit_bills(priced, table(spark, data_dir, "bills").select("bill_id", "target_budget"), cols)
-    out = write_snapshot(fitted.select("bill_id", "line_no", "description", "AI_Rate", "Total_Cost", "Status",
-                                       "category", "adjusted"), f"{root}/fitted")
-    B.decision_log(summaries, cols).write.parquet(f"{root}/decision_log")
-    return out
+    fitted, _ = fit_bills(priced, table(spark, data_dir, "bills").select("bill_id", "target_budget"), cols)
+    return write_fitted(fitted, ["bill_id", "line_no", "description", "AI_Rate", "Total_Cost", "Status",
+                                 "category", "adjusted"], f"{root}/fitted", cols)
 
 
 def startup_load_and_fit(spark: SparkSession, data_dir: str) -> DataFrame:
