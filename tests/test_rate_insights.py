@@ -41,3 +41,12 @@ def test_monthly_trends(spark):
     assert (jan["entries"], jan["median_rate"], jan["min_rate"], jan["max_rate"]) == (3, 110.0, 100.0, 120.0)
     assert jan["median_change_pct"] is None
     assert feb["entries"] == 1 and feb["median_change_pct"] == pytest.approx(100 * 20 / 110)
+
+
+def test_analytics_match_sql(spark, sf001):
+    from costspark.plans import rates, rates_sql
+    from tests.compare import assert_same_rows, run_sql
+
+    for job, sql in [(rates.location_rate_index, rates_sql.LOCATION_RATE_INDEX_SQL),
+                     (rates.rate_trends, rates_sql.RATE_TRENDS_SQL)]:
+        assert_same_rows(job(spark, sf001).toPandas(), run_sql(sf001, sql))
