@@ -20,7 +20,7 @@ from costspark.session import fingerprint, storage_root
 
 def _key(catalog: DataFrame, params: rate_model.ForestParams, max_terms: int) -> str:
     content = fingerprint(clean_rates(catalog).select(*CATALOG_COLUMNS))
-    settings = hashlib.sha1(repr((params, max_terms)).encode()).hexdigest()[:10]
+    settings = hashlib.sha1(repr((params, max_terms, rate_model.MODEL_VERSION)).encode()).hexdigest()[:10]
     return f"{content}-{settings}"
 
 

@@ -28,6 +28,10 @@ NUM_TREES = 100
 MAX_DEPTH = 30
 SEED = 42
 
+# Part of the key of stored models: change it whenever features or fitting change,
+# so models stored by earlier code are not reused.
+MODEL_VERSION = 1
+
 
 @dataclass(frozen=True)
 class ForestParams:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from costspark.functions.numbers import nan_to_null
 from costspark.operators import catalog as C
 from costspark.session import (
-    fingerprint, new_folder, storage_root, store_result, stored_result, table, write_snapshot,
+    RESULT_VERSION, fingerprint, new_folder, storage_root, store_result, stored_result, table, write_snapshot,
 )
 from costspark.sources.catalog_csv import (
     MissingColumnsError, SNAPSHOT_COLUMNS, read_catalog_csv, write_catalog_csv,
@@ -47,7 +47,7 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _idempotent(spark: SparkSession, kind: str, inputs: list[DataFrame], build) -> DataFrame:
     """Write ``build()`` once per distinct input content; a rerun returns the stored result."""
-    key = "-".join(fingerprint(df) for df in inputs)
+    key = "-".join([RESULT_VERSION, *(fingerprint(df) for df in inputs)])
     folder = f"{storage_root(spark)}/{kind}/{key}"
     done = stored_result(spark, folder)
     if done is not None:

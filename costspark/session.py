@@ -105,6 +105,11 @@ def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Part of the key of stored job results: change it whenever a stored job's rules
+# change, so results stored by earlier code are not returned.
+RESULT_VERSION = "v1"
+
+
 def stored_result(spark: SparkSession, folder: str) -> DataFrame | None:
     """A finished result stored by :func:`store_result` under ``folder``, or None."""
     try:
