@@ -18,6 +18,8 @@ from costspark.plans.pricing import quote
 from costspark.session import read_if_complete
 
 REQUEST_SCHEMA = "request_id long, description string, location string, quantity double, requested_at timestamp"
+QUOTE_SCHEMA = ("request_id long, rate double, total double, confidence double, band string, unit string, "
+                "historical_rate double, error string")
 
 
 def run(spark: SparkSession, requests_dir: str, catalog: DataFrame, locations: DataFrame, model: RateModel,
@@ -42,4 +44,6 @@ def run(spark: SparkSession, requests_dir: str, catalog: DataFrame, locations: D
     catalog.unpersist()
     locations.unpersist()
     done = read_if_complete(spark, sink)
-    return done.drop("batch_id") if done is not None else None
+    if done is None:
+        return spark.createDataFrame([], QUOTE_SCHEMA)
+    return done.drop("batch_id")
