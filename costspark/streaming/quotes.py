@@ -9,8 +9,6 @@ their timestamp: nothing is dropped by event time.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from costspark.operators.rate_model import RateModel
@@ -37,7 +35,7 @@ def run(spark: SparkSession, requests_dir: str, catalog: DataFrame, locations: D
               .option("maxFilesPerTrigger", files_per_batch)
               .load(requests_dir))
     query = (stream.writeStream.foreachBatch(quote_batch)
-             .option("checkpointLocation", os.path.join(sink + "-checkpoint"))
+             .option("checkpointLocation", f"{sink}-checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
