@@ -128,3 +128,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text", "source", "lang")
     found = score_documents(docs, documents(spark, data_dir, "labels"))
     return found.select("doc_id", "source", "evidence", "path_quality", "quality", (F.col("quality") >= KEEP_FROM).alias("keep"))
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents worth keeping, with the columns they came with."""
+    own = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("_row"))
+    return score_documents(own, labels).where(F.col("quality") >= KEEP_FROM).select("_row.*")

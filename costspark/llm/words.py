@@ -66,6 +66,11 @@ def _range_sums(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return (sums[end] - sums[start]) * _power(pow(_BASE, -1, 1 << 64), len(codes) + 1)[start]
 
 
+def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of the byte runs start:end."""
+    return mix(_range_sums(_BYTE_CODE[data], start, end) + (end - start).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """The words of some neighbouring rows: row i has words first[i] to first[i + 1]."""
@@ -124,5 +129,4 @@ def split_words(column: pa.Array, kind: WordKind, size: int = RUN_BYTES) -> Iter
         start[cut] |= inside[1:-1][cut]
         end[cut - 1] |= inside[1:-1][cut - 1]
         start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
-        code = mix(_range_sums(_BYTE_CODE[own], start, end) + (end - start).astype(np.uint64))
-        yield Words(low, np.searchsorted(start, edges), start, end, own, code)
+        yield Words(low, np.searchsorted(start, edges), start, end, own, fingerprints(own, start, end))
