@@ -25,6 +25,7 @@ SAMPLES = 128        # sampled shingles of each set
 FIRST_LEVELS = 2     # levels that every run splits
 MOST_LEVELS = 4      # levels down to which large parts are split
 PART_SETS = 2000     # sets that one task compares with each other
+BITMAP_BITS = 1 << 26  # spares most texts without a partner the way to the join
 GROUP_ROWS = 20_000  # sets of small parts that are handled together
 
 _RUN_SHIFT = np.uint64(56)
@@ -201,6 +202,16 @@ def _links(found: pa.Table, similarity: float) -> pa.Table:
     return pa.Table.from_arrays(list(map(pa.array, columns)), names=["set", "root", "links"]).filter(pc.greater(pc.field("links"), 0))
 
 
+def _bitmap(sets: DataFrame) -> np.ndarray:
+    """A fixed number of bits that tell most keys that are not in ``sets`` from those that are."""
+    place = F.pmod("set", F.lit(BITMAP_BITS))
+    pages = sets.groupBy(F.floor(place / 32768).cast("int").alias("page")).agg(F.bitmap_construct_agg(F.pmod(place, F.lit(32768))).alias("bits")).collect()
+    out = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for page, bits in pages:
+        out[page * 4096:(page + 1) * 4096] = np.frombuffer(bits, np.uint8)
+    return out
+
+
 def connected_sets(edges: DataFrame) -> DataFrame:
     """The smallest member, ``root``, of the connected group of each ``a`` or ``b``.
 
@@ -287,11 +298,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
     likely = stored(cells.join(known, "set").groupBy(group).applyInArrow(
         lambda found: _likely(found, similarity), "set long, node long, side int, low int, high int"), "near-pairs")
 
+    asked = rows.sparkSession.sparkContext.broadcast(_bitmap(likely))
+
     def shingles(batches):
         for batch in batches:
             for owner, prints in _shingles(batch.column(0), length):
                 heads, keys = _set_keys(owner, prints)
                 _, first = np.unique(keys, return_index=True)
+                place = keys[first] % BITMAP_BITS
+                first = first[asked.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0]
                 data, ends = prints.astype(np.uint32).tobytes(), np.r_[heads, len(prints)] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array([data[ends[i]:ends[i + 1]] for i in first], pa.binary())], names=["set", "shingles"])
 
