@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from costspark.llm.frames import add_columns, documents
 from costspark.llm.words import Words, fingerprints, mix, runs, text_bytes
 
-BLOCK_BYTES = 32 << 20  # texts that share one list of distinct pre-tokens
+BLOCK_BYTES = 16 << 20  # texts that share one list of distinct pre-tokens
 PART_BYTES = 64 << 20   # about this much text stands behind each part of the pre-tokens
 
 # The split pattern that the rank files were made with; pre_tokens() follows it.
@@ -33,6 +34,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 
 
+def _pack(x: np.ndarray | bytes) -> bytes:
+    return zstandard.compress(x if isinstance(x, bytes) else x.tobytes())
+
+
+def _unpack(x: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(x), np.uint32)
+
+
 @lru_cache(1)
 def _kinds() -> np.ndarray:
     """Letter, number, white space or other, for every code point."""
@@ -106,7 +115,7 @@ def _block(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes], np.nd
     for found in pre_tokens(column):
         counts.append(np.diff(found.first))
         own, first, inverse = np.unique(found.code, return_index=True, return_inverse=True)
-        numbers.append(inverse + base)
+        numbers.append((inverse + base).astype(np.uint32))
         prints.append(own)
         data = found.data.tobytes()
         spans += [data[a:b] for a, b in zip(found.start[first].tolist(), found.end[first].tolist())]
@@ -147,27 +156,27 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text", ids: str
         for block, _, _, _, words, prints in _blocks(batches, text):
             part = (mix(prints) % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
+            sizes = np.array(list(map(len, words)), np.uint32)[order]
             ends = np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
-            of = [pa.array([words[i] for i in order[a:b]], pa.binary()) for a, b in zip(ends, ends[1:])]
-            for i, own in enumerate(of):
-                if len(own):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([i], pa.int32()), pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)],
-                        names=["part", "block", "words"])
+            out = [(i, block, _pack(b"".join([words[k] for k in order[a:b]])), _pack(sizes[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+                                                 names=["part", "block", "words", "sizes"])
 
     def encode(batches):
         """The ids of the words of each block in this part, every distinct word encoded once."""
         encoding, known = _encoding(ranks.value), {}
         for batch in batches:
-            for part, block, words in zip(*(batch.column(i) for i in range(3))):
-                own = words.values.to_pylist()
+            for part, block, words, sizes in zip(*(batch.column(i) for i in range(4))):
+                ends, words = np.cumsum(_unpack(sizes.as_py())).tolist(), zstandard.decompress(words.as_py())
+                own = [words[a:b] for a, b in zip([0, *ends], ends)]
                 for word in own:
                     if word not in known:
                         known[word] = np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
                 found = [known[word] for word in own]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()]), pa.array([part.as_py()], pa.int32()), pa.array([b"".join(found)]),
-                     pa.array([np.array([len(x) // 4 for x in found], np.uint32).tobytes()])], names=["block", "part", "ids", "sizes"])
+                    [pa.array([block.as_py()]), pa.array([part.as_py()], pa.int32()), pa.array([_pack(b"".join(found))]),
+                     pa.array([_pack(np.array([len(x) // 4 for x in found], np.uint32))])], names=["block", "part", "ids", "sizes"])
 
     rest = [c for c in docs.columns if c.lower() not in (text.lower(), ids.lower())]
     kept = T.StructType([docs.schema[c] for c in rest])
@@ -177,7 +186,7 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text", ids: str
         for block, batch, counts, numbers, _, prints in _blocks(batches, text):
             n = batch.num_rows
             part = (mix(prints) % np.uint64(parts)).astype(np.uint32)
-            numbers, part = ([pa.compress(x.tobytes(), "zstd", asbytes=True), *[None] * (n - 1)] for x in (numbers, part))
+            numbers, part = ([_pack(x), *[None] * (n - 1)] for x in (numbers, part))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, block)), pa.array(np.arange(n)), pa.array(counts), pa.array(numbers, pa.binary()), pa.array(part, pa.binary()),
                  *[batch.column(batch.schema.get_field_index(c)) for c in rest]], names=["_block", "_at", "_n", "_numbers", "_parts", *rest])
@@ -185,27 +194,22 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text", ids: str
     def join(rows: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's pre-tokens in their places."""
         rows, found = rows.sort_by("_at"), found.sort_by("part")
-        counts = rows["_n"].to_numpy()
-
-        def first(name: str, n: int) -> np.ndarray:
-            return np.frombuffer(pa.decompress(rows[name][0].as_py(), n * 4, "zstd", asbytes=True), np.uint32)
-
-        sizes = np.frombuffer(b"".join(found["sizes"].to_pylist()), np.uint32).astype(np.int64)
-        flat = np.frombuffer(b"".join(found["ids"].to_pylist()), np.uint32)
-        if not counts.sum():
-            return rows.select(rest).append_column(ids, pa.array([[]] * len(counts), pa.list_(pa.int32())))
-        order = np.argsort(first("_parts", len(sizes)), kind="stable")
+        edges = np.r_[0, np.cumsum(rows["_n"].to_numpy())]
+        sizes, flat = (np.concatenate([np.zeros(0, np.uint32), *map(_unpack, found[c].to_pylist())]) for c in ("sizes", "ids"))
+        order = np.argsort(_unpack(rows["_parts"][0].as_py()), kind="stable")
         begin, size = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
         begin[order], size[order] = np.cumsum(sizes) - sizes, sizes
-        numbers = first("_numbers", counts.sum())
-        size = size[numbers]
-        ends = np.cumsum(size)
-        own = flat[np.arange(ends[-1]) + np.repeat(begin[numbers] - ends + size, size)]
-        offsets = np.r_[0, ends][np.r_[0, np.cumsum(counts)]]
-        return rows.select(rest).append_column(ids, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(own.astype(np.int32))))
+        numbers, out = _unpack(rows["_numbers"][0].as_py()), []
+        for low, high in runs(edges, 1 << 18):
+            some = numbers[edges[low]:edges[high]]
+            n = size[some]
+            ends = np.r_[0, np.cumsum(n)]
+            own = flat[np.arange(ends[-1]) + np.repeat(begin[some] - ends[:-1], n)]
+            out.append(pa.ListArray.from_arrays(pa.array(ends[edges[low:high + 1] - edges[low]], pa.int32()), pa.array(own.view(np.int32))))
+        return rows.select(rest).append_column(ids, pa.chunked_array(out))
 
     plain = T.StructType.fromDDL("_block long, _at long, _n long, _numbers binary, _parts binary")
-    found = (docs.mapInArrow(distinct, "part int, block long, words array<binary>").repartitionById(parts, "part")
+    found = (docs.mapInArrow(distinct, "part int, block long, words binary, sizes binary").repartitionById(parts, "part")
              .mapInArrow(encode, "block long, part int, ids binary, sizes binary"))
     return (docs.mapInArrow(place, T.StructType([*plain, *kept])).groupBy("_block").cogroup(found.groupBy("block"))
             .applyInArrow(join, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])))
