@@ -13,7 +13,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -45,10 +44,11 @@ def _unpack(x: bytes) -> np.ndarray:
 @lru_cache(1)
 def _kinds() -> np.ndarray:
     """Letter, number, white space or other, for every code point."""
-    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    points = np.arange(0x110000, dtype=np.uint32)
+    points = points[(points < 0xD800) | (points >= 0xE000)].tobytes().decode("utf-32-le")
     kinds = np.full(0x110000, _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
-        kinds[[ord(c) for c in regex.findall(pattern, "".join(map(chr, points)))]] = kind
+        kinds[[ord(c) for c in regex.findall(pattern, points)]] = kind
     return kinds
 
 
@@ -215,28 +215,29 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text", ids: str
             .applyInArrow(join, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])))
 
 
+def _decoded(column: pa.Array, ranks: bytes) -> pa.Array:
+    """The bytes that each row of ids stands for."""
+    data, begin = _token_bytes(ranks)
+    own = column.flatten().to_numpy(zero_copy_only=False)
+    edges = np.r_[0, np.cumsum(np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))]
+    starts, texts = np.r_[begin, begin[-1]], []
+    for low, high in runs(edges):
+        some = own[edges[low]:edges[high]].astype(np.int64)
+        some = np.where((some >= 0) & (some < len(begin) - 1), some, len(begin) - 1)
+        size = starts[some + 1] - starts[some]
+        ends = np.r_[0, np.cumsum(size)]
+        flat = data[np.arange(ends[-1]) + np.repeat(starts[some] - ends[:-1], size)]
+        offsets = ends[edges[low:high + 1] - edges[low]].astype(np.int64)
+        texts.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(offsets), pa.py_buffer(flat.tobytes())]))
+    return pa.concat_arrays(texts).cast(pa.binary())
+
+
 def decode_tokens(tokens: DataFrame, ranks: Broadcast, ids: str = "ids", text: str = "text") -> DataFrame:
     """``tokens`` with the ``text`` that its ids stand for, joined from the table of token bytes.
 
-    Null ids give an empty text, and so do ids outside the table.
+    Null ids give an empty text, and an id outside the table gives no characters.
     """
-
-    def decode(batch: pa.RecordBatch) -> list[pa.Array]:
-        data, begin = _token_bytes(ranks.value)
-        column = batch.column(batch.schema.get_field_index(ids))
-        own = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        own = np.where((own >= 0) & (own < len(begin) - 1), own, len(begin) - 1)
-        edges = np.r_[0, np.cumsum(np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))]
-        starts, texts = np.r_[begin, begin[-1]], []
-        for low, high in runs(edges):
-            some = own[edges[low]:edges[high]]
-            size = starts[some + 1] - starts[some]
-            ends = np.r_[0, np.cumsum(size)]
-            flat = data[np.arange(ends[-1]) + np.repeat(starts[some] - ends[:-1], size)]
-            offsets = ends[edges[low:high + 1] - edges[low]]
-            texts.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(flat.tobytes())]))
-        return [pa.concat_arrays(texts).cast(pa.binary())]
-
+    decode = lambda batch: [_decoded(batch.column(batch.schema.get_field_index(ids)), ranks.value)]
     return add_columns(tokens, f"{text} binary", decode).withColumn(text, F.decode(text, "UTF-8"))
 
 
@@ -246,11 +247,12 @@ def token_digests(docs: DataFrame, ranks: Broadcast) -> DataFrame:
 
     def digest(batch: pa.RecordBatch) -> list[pa.Array]:
         column = batch.column(batch.schema.get_field_index("ids"))
-        return [pc.fill_null(column.value_lengths().cast(pa.int64()), 0),
-                pa.array([hashlib.sha256(np.asarray(x.values, "<u4").tobytes()).hexdigest() for x in column], pa.string())]
+        texts = _decoded(column, ranks.value)
+        return [column.value_lengths().cast(pa.int64()),
+                pa.array([hashlib.sha256(np.asarray(x.values, "<u4").tobytes()).hexdigest() for x in column], pa.string()),
+                pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in texts], pa.string())]
 
-    found = add_columns(encode_texts(docs, ranks), "n_tokens long, ids_sha256 string", digest)
-    return decode_tokens(found, ranks).withColumn("decoded_sha256", F.sha2("text", 256)).drop("ids", "text")
+    return add_columns(encode_texts(docs, ranks), "n_tokens long, ids_sha256 string, decoded_sha256 string", digest).drop("ids")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
