@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from costspark.functions.numbers import nan_to_null, strip_space
 from costspark.operators.ordering import consecutive_rank
-from costspark.session import checked_broadcast
 
 # Units a catalog entry may carry, compared exactly.
 UNITS = ("m³", "m²", "m", "kg", "No.", "Sqm", "Sum", "Tonne", "Ltr")
@@ -32,7 +31,7 @@ def clean_rates(catalog: DataFrame) -> DataFrame:
 
 def _with_known_location(df: DataFrame, locations: DataFrame, location_col: str) -> DataFrame:
     known = locations.select(F.col("location").alias("_known_location")).distinct()
-    return df.join(checked_broadcast(known), F.col(location_col) == F.col("_known_location"), "left")
+    return df.join(known, F.col(location_col) == F.col("_known_location"), "left")
 
 
 def first_failed_check(description: Column, rate: Column, unit: Column, location_known: Column) -> Column:
@@ -190,26 +189,13 @@ def conflicting_rates(catalog: DataFrame) -> DataFrame:
             .filter(F.col("distinct_rates") >= 2))
 
 
-def regional_rates(items: DataFrame, locations: DataFrame, max_locations: int = 10_000) -> DataFrame:
-    """Every item in every location at base rate times multiplier, half up to cents.
-
-    The location list is bounded by a count before it is collected and turned
-    into an array each item row expands over, so no join pairs the tables.
-    """
-    n = locations.limit(max_locations + 1).count()
-    if n > max_locations:
-        raise ValueError(f"more than {max_locations} locations")
-    locs = locations.select("location_id", "location", "multiplier").collect()
-    loc_array = F.array(*[F.struct(F.lit(r["location_id"]).cast("int").alias("location_id"),
-                                   F.lit(r["location"]).alias("location"),
-                                   F.lit(r["multiplier"]).cast("decimal(6,4)").alias("multiplier"))
-                          for r in locs])
-    expanded = items.select("item_id", "description", "unit", "base_rate",
-                            F.explode(loc_array).alias("_loc"))
-    rate = F.round(F.col("base_rate").cast("decimal(20,2)") * F.col("_loc.multiplier"), 2)
-    return expanded.select(
-        "item_id", F.col("_loc.location_id").alias("location_id"), "description", "unit",
-        F.col("_loc.location").alias("location"), rate.cast("double").alias("rate"))
+def regional_rates(items: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every item in every location at base rate times multiplier, half up to cents."""
+    rate = F.round(F.col("base_rate").cast("decimal(20,2)") * F.col("multiplier").cast("decimal(6,4)"), 2)
+    return items.select("item_id", "description", "unit", "base_rate").crossJoin(
+        locations.select("location_id", "location", "multiplier")).select(
+        "item_id", F.col("location_id").cast("int").alias("location_id"), "description", "unit", "location",
+        rate.cast("double").alias("rate"))
 
 
 def seed_catalog(items: DataFrame, locations: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Analytics over the stored rates: regional index against the fixed multipliers, and trends.
 
-Medians use Spark's percentile sketch, which aggregates partially on each
-partition in bounded memory, so one very common item never gathers all its
-rows in one task.
+Medians are exact; each partition first counts equal rates, so one very common
+item never gathers all its rows in one task.
 """
 
 from __future__ import annotations
@@ -12,15 +11,9 @@ from pyspark.sql import functions as F
 
 from costspark.operators import catalog as C
 
-# Accuracy of the percentile sketch: relative rank error about 1 / accuracy.
-MEDIAN_ACCURACY = 10_000
 REFERENCE_LOCATION = "Nairobi"
 
 
-def _median(col: str):
-    return F.percentile_approx(F.col(col), 0.5, MEDIAN_ACCURACY)
-
-
 def valid_entries(catalog: DataFrame, locations: DataFrame) -> DataFrame:
     """Entries that pass the catalog checks."""
     return C.check_entries(C.clean_rates(catalog), locations).filter("valid").drop("valid", "reason")
@@ -34,7 +27,7 @@ def location_index(catalog: DataFrame, locations: DataFrame, reference: str = RE
     valid entry in the reference location get a null index.
     """
     medians = (valid_entries(catalog, locations).groupBy("description", "location")
-               .agg(F.count(F.lit(1)).alias("entries"), _median("rate").alias("median_rate")))
+               .agg(F.count(F.lit(1)).alias("entries"), F.median("rate").alias("median_rate")))
     ref = (medians.filter(F.col("location") == reference)
            .select("description", F.col("median_rate").alias("reference_median")))
     mult = locations.select("location", F.col("multiplier").cast("double").alias("multiplier"))
@@ -55,7 +48,7 @@ def monthly_trends(catalog: DataFrame, locations: DataFrame) -> DataFrame:
     monthly = (valid_entries(catalog, locations)
                .withColumn("month", F.date_trunc("month", F.col("entered_at")))
                .groupBy("description", "location", "month")
-               .agg(F.count(F.lit(1)).alias("entries"), _median("rate").alias("median_rate"),
+               .agg(F.count(F.lit(1)).alias("entries"), F.median("rate").alias("median_rate"),
                     F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate")))
     w = Window.partitionBy("description", "location").orderBy("month")
     previous = F.lag("median_rate").over(w)

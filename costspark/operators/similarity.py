@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costspark.session import new_folder, storage_root, write_snapshot
@@ -113,67 +113,53 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
     return out.groupBy(key_col).agg(F.max("confidence").alias("confidence"))
 
 
-# A term is rare, and joined on, when at most this share of the distinct
-# catalog vectors hold it, with a floor for small catalogs and a ceiling that
-# bounds the work per term for large ones.
-RARE_TERM_SHARE = 0.02
-RARE_TERM_MIN_POSTINGS = 50
-RARE_TERM_MAX_POSTINGS = 1000
-
-
 def approximate_best_match(requests: DataFrame, catalog: DataFrame, key_col: str = "text",
-                           max_postings: int | None = None) -> DataFrame:
-    """``key_col`` and a ``confidence`` never above the exact best match, by shuffle joins only.
-
-    For catalogs too large to compare with every request.  The value is the
-    largest of three lower bounds of the exact best dot product:
-
-    * exact scores against candidates that share a rare term with the request
-      (a term of at most ``max_postings`` catalog vectors, by default 2% of
-      them within 50 to 1,000, so every term's posting list, and with it the
-      candidate join, is bounded);
-    * 1 for a request whose vector equals a catalog vector;
-    * for every term, the request weight times the largest catalog weight of
-      that term, which one catalog vector reaches on that term alone.
-
-    A request with no vocabulary term gets 0, as it would exactly.
+                           tolerance: float = 0.05) -> DataFrame:
+    """``key_col`` and a ``confidence`` at most ``tolerance`` below the exact best match, never above.
+
+    For catalogs too large to compare with every request; all joins are shuffles.
+    A request whose vector equals a catalog vector gets 1.  The others start from a
+    lower bound: the best score on one term, or with an entry that shares their
+    rarest term.  Their terms are then taken from rare to common until the rest
+    cannot add up to more than that bound and the tolerance, and every catalog entry
+    with one of the terms taken is scored.  A request with no vocabulary term gets 0.
     """
+    spark = requests.sparkSession
     # Both sides feed several joins below; write them once to the shared
     # storage folder so the vectors are computed once and lineage is cut.
     cat = write_snapshot(catalog.select("vec").filter(F.size("vec") > 0).distinct()
-                         .withColumn("cid", F.xxhash64("vec")),
-                         new_folder(requests.sparkSession, "work/approx_catalog"))
-    req = write_snapshot(requests.select(key_col, "vec").filter(F.size("vec") > 0),
-                         new_folder(requests.sparkSession, "work/approx_requests"))
+                         .withColumn("cid", F.xxhash64("vec")), new_folder(spark, "work/approx_catalog"))
+    req = write_snapshot(requests.select(key_col, "vec").filter(F.size("vec") > 0).distinct(),
+                         new_folder(spark, "work/approx_requests"))
+    same = (req.withColumn("cid", F.xxhash64("vec")).join(cat.select("cid", F.col("vec").alias("cvec")), "cid")
+            .filter(F.col("vec") == F.col("cvec")).select(key_col, F.lit(1.0).alias("confidence")))
+    rest = req.join(same, key_col, "left_anti")
+
     cat_terms = cat.select("cid", F.explode("vec").alias("e")).select(
-        "cid", F.col("e.index").alias("index"), F.col("e.weight").alias("wc"))
-    term_stats = cat_terms.groupBy("index").agg(F.count(F.lit(1)).alias("postings"),
-                                                F.max("wc").alias("max_wc"))
-    req_terms = req.select(key_col, F.explode("vec").alias("e")).select(
-        key_col, F.col("e.index").alias("index"), F.col("e.weight").alias("wq"))
-
-    single = (req_terms.join(term_stats, "index")
-              .groupBy(key_col).agg(F.max(F.col("wq") * F.col("max_wc")).alias("confidence")))
-    identical = (req.withColumn("cid", F.xxhash64("vec"))
-                 .join(cat.select("cid", F.col("vec").alias("cvec")), "cid")
-                 .filter(F.col("vec") == F.col("cvec"))
-                 .select(key_col, F.lit(1.0).alias("confidence")))
-    if max_postings is None:
-        n_vectors = cat.count()
-        max_postings = min(RARE_TERM_MAX_POSTINGS,
-                           max(RARE_TERM_MIN_POSTINGS, int(RARE_TERM_SHARE * n_vectors)))
-    rare = term_stats.filter(F.col("postings") <= max_postings).select("index")
-    pairs = (req_terms.join(rare, "index").select(key_col, "index")
-             .join(cat_terms.join(rare, "index"), "index")
-             .select(key_col, "cid").distinct())
-    cat_maps = cat.select("cid", F.map_from_entries(
-        F.transform("vec", lambda e: F.struct(e["index"], e["weight"]))).alias("cmap"))
-    scored = (pairs.join(req, key_col).join(cat_maps, "cid")
-              .select(key_col, F.aggregate(
-                  "vec", F.lit(0.0),
-                  lambda acc, e: acc + e["weight"] * F.coalesce(F.try_element_at("cmap", e["index"]), F.lit(0.0))
-              ).alias("confidence")))
-    best = (single.unionByName(identical).unionByName(scored)
-            .groupBy(key_col).agg(F.max("confidence").alias("confidence")))
+        "cid", F.col("e.index").alias("index"), F.col("e.weight").alias("weight"))
+    term_stats = cat_terms.groupBy("index").agg(F.count(F.lit(1)).alias("postings"), F.max("weight").alias("most"))
+    common_last = Window.partitionBy(key_col).orderBy("postings", "index")
+    terms = (rest.select(key_col, F.explode("vec").alias("e")).select(key_col, F.col("e.index").alias("index"),
+                                                                      F.col("e.weight").alias("weight"))
+             .join(term_stats, "index").withColumn("reach", F.col("weight") * F.col("most"))
+             .withColumn("place", F.row_number().over(common_last))
+             .withColumn("left", F.sum("reach").over(common_last.rowsBetween(0, Window.unboundedFollowing))))
+    terms = write_snapshot(terms, new_folder(spark, "work/approx_terms"))
+
+    def scores(chosen: DataFrame) -> DataFrame:
+        """The best score of each request with the catalog entries that hold one of its chosen terms."""
+        pairs = chosen.select(key_col, "index").join(cat_terms.select("index", "cid"), "index").select(key_col, "cid").distinct()
+        own = F.map_from_entries(F.transform("vec", lambda e: F.struct(e["index"], e["weight"])))
+        return (pairs.join(req.select(key_col, own.alias("own")), key_col).join(cat, "cid")
+                .select(key_col, F.aggregate("vec", F.lit(0.0), lambda total, e: total + e["weight"] * F.coalesce(
+                    F.try_element_at("own", e["index"]), F.lit(0.0))).alias("confidence"))
+                .groupBy(key_col).agg(F.max("confidence").alias("confidence")))
+
+    bound = (terms.select(key_col, F.col("reach").alias("confidence")).unionByName(scores(terms.filter("place = 1")))
+             .groupBy(key_col).agg(F.max("confidence").alias("confidence")))
+    bound = write_snapshot(bound, new_folder(spark, "work/approx_bounds"))
+    open_terms = terms.join(bound, key_col).filter(
+        (F.col("place") > 1) & (F.col("left") > F.col("confidence") + tolerance)).drop("confidence")
+    best = same.unionByName(bound).unionByName(scores(open_terms)).groupBy(key_col).agg(F.max("confidence").alias("confidence"))
     return (requests.select(key_col).distinct().join(best, key_col, "left")
             .select(key_col, F.least(F.lit(1.0), F.coalesce("confidence", F.lit(0.0))).alias("confidence")))

@@ -90,8 +90,10 @@ def text_vectors(texts: DataFrame, vocab: Vocabulary, text_col: str = "text") ->
     counted = known.groupBy("text", "term", "index", "idf").agg(F.count(F.lit(1)).alias("c"))
     raw = counted.withColumn("raw", F.col("c") * F.col("idf"))
     per_text = raw.groupBy("text").agg(
-        F.array_sort(F.collect_list(F.struct("index", "term", "raw"))).alias("entries"),
-        F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
+        F.array_sort(F.collect_list(F.struct("index", "term", "raw"))).alias("entries"))
+    # Summed in term order, so that equal texts get equal vectors to the last digit.
+    per_text = per_text.withColumn("norm", F.sqrt(F.aggregate(
+        "entries", F.lit(0.0), lambda total, e: total + e["raw"] * e["raw"])))
     vec = F.transform("entries", lambda e: F.struct(e["index"].alias("index"), e["term"].alias("term"),
                                                     (e["raw"] / F.col("norm")).alias("weight")))
     return per_text.select("text", vec.alias("vec"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from costspark.functions.numbers import nan_to_null
 from costspark.operators import catalog as C
+from costspark.operators.ordering import consecutive_rank
 from costspark.session import (
     RESULT_VERSION, fingerprint, new_folder, storage_root, store_result, stored_result, table, write_snapshot,
 )
@@ -111,6 +112,13 @@ def regional_rate_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.regional_rates(table(spark, data_dir, "base_items"), _locations(spark, data_dir))
 
 
+def _numbered(catalog: DataFrame) -> DataFrame:
+    """``catalog`` with an ``entry_id`` from 1 in file order, given once per content and stored."""
+    placed = catalog.withColumn("_place", F.monotonically_increasing_id())
+    return _idempotent(catalog.sparkSession, "catalog/numbered", [catalog],
+                       lambda: consecutive_rank(placed, ["_place"], "entry_id").drop("_place"))
+
+
 def load_or_seed(spark: SparkSession, catalog_path: str, items: DataFrame, locations: DataFrame,
                  fmt: str = "parquet") -> tuple[DataFrame, bool]:
     """The stored catalog when readable with the required columns, else a stored seed.
@@ -122,9 +130,12 @@ def load_or_seed(spark: SparkSession, catalog_path: str, items: DataFrame, locat
             stored = read_catalog_csv(spark, catalog_path)
         else:
             stored = spark.read.parquet(catalog_path)
+            stored = stored.withColumnsRenamed({c: c.lower() for c in stored.columns if c.lower() in C.CATALOG_COLUMNS})
             missing = [c for c in ("description", "unit", "location", "rate") if c not in stored.columns]
             if missing:
                 raise MissingColumnsError(f"catalog {catalog_path} lacks columns {missing}")
+        if "entry_id" not in stored.columns:
+            stored = _numbered(stored)
         return C.clean_rates(stored).select(*C.CATALOG_COLUMNS), False
     except Exception as exc:
         log.warning("catalog at %s is unusable (%s); seeding a new snapshot", catalog_path, exc)

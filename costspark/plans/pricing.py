@@ -17,7 +17,7 @@ from costspark.operators import budget as B
 from costspark.operators import model_store, rate_model
 from costspark.plans.budget import fit_bills, write_fitted
 from costspark.plans.catalog import load_or_seed, rate_lookups, unit_lookups
-from costspark.session import checked_broadcast, new_folder, table, write_snapshot
+from costspark.session import new_folder, table, write_snapshot
 
 QUANTITY_ERROR = "Error: quantity is not a number"
 LOCATION_ERROR = "Error: unknown location"
@@ -53,7 +53,7 @@ def quote(requests: DataFrame, catalog: DataFrame, locations: DataFrame,
     ``error`` is 'location' for a null or unknown location, else 'quantity' for
     a null, NaN or negative quantity; error rows carry no other values.
     """
-    known = checked_broadcast(locations.select(F.col("location").alias("_known")))
+    known = locations.select(F.col("location").alias("_known"))
     r = requests.join(known, F.col("location") == F.col("_known"), "left")
     qty = nan_to_null(F.col("quantity"))
     error = (F.when(F.col("_known").isNull(), F.lit("location"))
@@ -94,7 +94,7 @@ def price_lines(lines: DataFrame, bills: DataFrame, locations: DataFrame,
     and confidence 0.  A missing quantity counts as 0; a missing description is
     priced as the text 'nan'.
     """
-    known = checked_broadcast(locations.select(F.col("location").alias("_known")))
+    known = locations.select(F.col("location").alias("_known"))
     b = bills.select("bill_id", F.col("location").alias("bill_location"))
     j = lines.join(b, "bill_id", "left").join(known, F.col("bill_location") == F.col("_known"), "left")
     qty_ok = F.col("quantity").isNull() | is_plain_number(F.col("quantity"))

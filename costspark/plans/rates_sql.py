@@ -1,15 +1,11 @@
-"""Reference SQL of the rate analytics, for DuckDB over the tables registered by name.
-
-The median is the lower middle value, which is what the percentile sketch
-returns exactly for groups smaller than its accuracy.
-"""
+"""Reference SQL of the rate analytics, for DuckDB over the tables registered by name."""
 
 from costspark.plans.catalog_sql import _CHECKED
 
 _VALID = _CHECKED + """, v AS (SELECT * FROM c WHERE reason IS NULL)"""
 
 LOCATION_RATE_INDEX_SQL = _VALID + """,
-med AS (SELECT description, location, count(*) AS entries, quantile_disc(rate, 0.5) AS median_rate
+med AS (SELECT description, location, count(*) AS entries, median(rate) AS median_rate
         FROM v GROUP BY description, location),
 ref AS (SELECT description, median_rate AS reference_median FROM med WHERE location = 'Nairobi')
 SELECT m.description, m.location, m.entries, m.median_rate, r.reference_median,
@@ -20,7 +16,7 @@ FROM med m LEFT JOIN ref r USING (description) JOIN locations l ON m.location =
 
 RATE_TRENDS_SQL = _VALID + """,
 mo AS (SELECT description, location, date_trunc('month', entered_at) AS month, count(*) AS entries,
-              quantile_disc(rate, 0.5) AS median_rate, min(rate) AS min_rate, max(rate) AS max_rate
+              median(rate) AS median_rate, min(rate) AS min_rate, max(rate) AS max_rate
        FROM v GROUP BY description, location, date_trunc('month', entered_at))
 SELECT description, location, month, entries, median_rate, min_rate, max_rate,
        (median_rate - lag(median_rate) OVER w) / lag(median_rate) OVER w * 100 AS median_change_pct

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costspark.operators import model_store
 from costspark.operators.catalog import CATALOG_COLUMNS
-from costspark.session import new_folder, table
+from costspark.session import RESULT_VERSION, fingerprint, new_folder, storage_root, table
 from costspark.streaming import catalog_changes, quotes
 
 
+def _source(data_dir: str, name: str) -> str:
+    """A pattern for one table, be it a file or a folder of files; streams take a single file only by pattern."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
 def streaming_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after every change of the change stream, applied in arrival order."""
-    state = new_folder(spark, "streams/catalog_changes")
-    final = catalog_changes.run(spark, data_dir, table(spark, data_dir, "rate_entries"), state,
-                                file_glob="catalog_changes.parquet")
+    entries = table(spark, data_dir, "rate_entries")
+    # One state folder per folder of data and starting catalog: a later run resumes there.
+    state = f"{storage_root(spark)}/streams/catalog_changes/{RESULT_VERSION}-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex}-{fingerprint(entries)}"
+    final = catalog_changes.run(spark, _source(data_dir, "catalog_changes"), entries, state)
     return final.select(*CATALOG_COLUMNS)
 
 
@@ -23,5 +31,4 @@ def streaming_quote_items(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = table(spark, data_dir, "rate_entries")
     model, _ = model_store.fitted(catalog)
     sink = new_folder(spark, "streams/quotes")
-    return quotes.run(spark, data_dir, catalog, table(spark, data_dir, "locations"), model, sink,
-                      file_glob="quote_requests.parquet")
+    return quotes.run(spark, _source(data_dir, "quote_requests"), catalog, table(spark, data_dir, "locations"), model, sink)

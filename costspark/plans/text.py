@@ -12,7 +12,7 @@ from costspark.functions.numbers import is_plain_number
 from costspark.functions.text import feature_text as feature_text_expr
 from costspark.functions.text import MISSING_DESCRIPTION, terms
 from costspark.operators import similarity, tfidf
-from costspark.session import checked_broadcast, table
+from costspark.session import table
 
 
 @dataclass
@@ -120,7 +120,7 @@ def low_confidence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "bill_lines").select("bill_id", "line_no", "description", "quantity")
     bills = table(spark, data_dir, "bills").select("bill_id", F.col("location"))
     known = table(spark, data_dir, "locations").select(F.col("location").alias("_known"))
-    located = lines.join(bills, "bill_id").join(checked_broadcast(known), F.col("location") == F.col("_known"))
+    located = lines.join(bills, "bill_id").join(known, F.col("location") == F.col("_known"))
     ok = located.filter(F.col("quantity").isNull() | is_plain_number(F.col("quantity")))
     texts = ok.withColumn("text", feature_text_expr(F.col("description"), F.col("location")))
     index = ConfidenceIndex.fit(table(spark, data_dir, "rate_entries"))
@@ -132,9 +132,9 @@ def low_confidence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_confidence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate best-match confidence per request, by shuffle joins on rare terms.
+    """Approximate best-match confidence per request, by shuffle joins on its telling terms.
 
-    Never above the exact value; meant for catalogs too large to broadcast.
+    Never above the exact value and at most 0.05 below it; meant for catalogs too large to broadcast.
     """
     index = ConfidenceIndex.fit(table(spark, data_dir, "rate_entries"))
     rows = _request_texts(spark, data_dir).select("request_id", "text")

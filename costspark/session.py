@@ -1,4 +1,4 @@
-"""Session helpers: the shared storage root, table loading and checked broadcasts."""
+"""Session helpers: the shared storage root, table loading and stored results."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may hold before it is joined by shuffle
-# instead of broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+# What reading a table says when nothing has been written there yet.
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def build_session(app_name: str = "costspark", cores: str = "*", shuffle_partitions: int = 8,
@@ -77,13 +77,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the table read back.
 
@@ -96,26 +89,27 @@ def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> D
 
 
 def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path`` when a finished write left one there, else None."""
+    """The Parquet table at ``path`` when a finished write left one there, else None.
+
+    Any other trouble with the storage is raised, not taken for a missing table.
+    """
     try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in _NOTHING_THERE:
+            return None
+        raise
 
 
 # Part of the key of stored job results: change it whenever a stored job's rules
 # change, so results stored by earlier code are not returned.
-RESULT_VERSION = "v1"
+RESULT_VERSION = "v2"
 
 
 def stored_result(spark: SparkSession, folder: str) -> DataFrame | None:
     """A finished result stored by :func:`store_result` under ``folder``, or None."""
-    try:
-        done = sorted(r["path"] for r in spark.read.parquet(f"{folder}/*.done").collect())
-    except Exception:
-        return None
+    marks = read_if_complete(spark, f"{folder}/*.done")
+    done = [] if marks is None else sorted(r["path"] for r in marks.collect())
     return spark.read.parquet(done[0]) if done else None
 
 
@@ -136,8 +130,9 @@ def fingerprint(df: DataFrame) -> str:
     """A content hash of ``df``: row count and an order-free sum of row hashes.
 
     Computed as one distributed aggregate; equal tables give equal prints.
+    Hashes skip nulls, so each column is hashed with whether it is null.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    cols = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
     return f"{row['n']:x}-{int(row['h'] or 0) % (1 << 64):016x}"

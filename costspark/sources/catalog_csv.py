@@ -61,7 +61,7 @@ def write_catalog_csv(catalog: DataFrame, path: str, columns: list[str] | None =
 
 
 def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS) -> DataFrame:
-    """Read a headed catalog CSV, binding columns by exact header name.
+    """Read a headed catalog CSV, binding columns by header name in any case.
 
     Every field is read as text and cast by name; extra columns are dropped.
     Raises :class:`MissingColumnsError` when a required column is absent.
@@ -72,6 +72,7 @@ def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS)
            .option("mode", "FAILFAST")
            .option("emptyValue", _EMPTY_MARK)
            .csv(path))
+    raw = raw.withColumnsRenamed({c: c.lower() for c in raw.columns if c.lower() in SNAPSHOT_COLUMNS})
     missing = [c for c in required if c not in raw.columns]
     if missing:
         raise MissingColumnsError(f"catalog {path} lacks columns {missing}")
@@ -79,6 +80,8 @@ def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS)
     exprs = []
     for c in present:
         col = F.col(f"`{c}`")
+        if c in _TYPES:  # a quoted empty number or time is null
+            col = F.nullif(col, F.lit(_EMPTY_MARK))
         if c == "entered_at":
             exprs.append(F.to_timestamp(col, TIMESTAMP_FORMAT).alias(c))
         elif c in _TYPES:

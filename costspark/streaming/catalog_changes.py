@@ -55,10 +55,11 @@ def _apply_batch(spark: SparkSession, state: str, initial: DataFrame, initial_ma
 
 
 def run(spark: SparkSession, changes_dir: str, initial: DataFrame, state: str,
-        file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+        file_glob: str = "*.parquet", files_per_batch: int = 1_000_000) -> DataFrame:
     """Apply every change file available under ``changes_dir`` and return the final catalog.
 
-    ``state`` is a folder of this stream's snapshots, commits and checkpoint;
+    All files that are there go into one batch by default, so that changes are applied in
+    ``change_id`` order whatever files they came in.  ``state`` is a folder of this stream's snapshots, commits and checkpoint;
     rerunning with the same folder resumes where the last run stopped.
     """
     initial = C.clean_rates(initial).select(*C.CATALOG_COLUMNS)

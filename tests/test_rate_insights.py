@@ -27,9 +27,9 @@ def test_location_index(spark):
     cat = spark.createDataFrame(_rows(), CATALOG)
     out = {(r["description"], r["location"]): r for r in RI.location_index(cat, _locations(spark)).collect()}
     nairobi = out[("Paint", "Nairobi")]
-    assert nairobi["entries"] == 4 and nairobi["median_rate"] == 110.0 and nairobi["observed_index"] == 1.0
+    assert nairobi["entries"] == 4 and nairobi["median_rate"] == 115.0 and nairobi["observed_index"] == 1.0
     mombasa = out[("Paint", "Mombasa")]
-    assert mombasa["observed_index"] == pytest.approx(1.1) and mombasa["index_gap"] == pytest.approx(0.02)
+    assert mombasa["observed_index"] == pytest.approx(121 / 115) and mombasa["index_gap"] == pytest.approx(121 / 115 - 1.08)
     assert out[("Sand", "Mombasa")]["observed_index"] is None
 
 

@@ -7,6 +7,8 @@ import tempfile
 import pytest
 
 from costspark.operators import catalog as C
+from costspark.plans.catalog import load_or_seed
+from costspark.session import fingerprint, read_if_complete
 from costspark.sources.catalog_csv import MissingColumnsError, read_catalog_csv, write_catalog_csv
 from costspark.sources.workbook import read_first_sheet, read_workbooks, write_workbooks, xlsx_bytes
 from costspark.streaming import catalog_changes
@@ -90,3 +92,43 @@ def test_change_stream_restart_loses_and_repeats_nothing(spark):
     rows = sorted(tuple(r) for r in final.collect())
     assert rows == [(2, "B", "kg", "Nairobi", 2.0), (3, "C", "kg", "Kisumu", 3.0), (4, "D", "kg", "Kisumu", 4.0)]
     assert sorted(tuple(r) for r in again.collect()) == rows
+
+
+def test_change_stream_applies_files_in_change_order(spark):
+    initial = spark.createDataFrame([(1, "A", "kg", "Nairobi", 1.0)], "entry_id long, description string, unit string, location string, rate double")
+    src, state = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for change, rate in ((2, 7.0), (1, 5.0)):  # the newer change lies in the older file
+        row = (change, "update", 1, "A", "kg", "Nairobi", rate, TS, "e")
+        spark.createDataFrame([row], CHANGES).coalesce(1).write.parquet(os.path.join(src, f"part{change}"))
+    assert catalog_changes.run(spark, src + "/*", initial, state).first()["rate"] == 7.0
+
+
+def test_quoted_empty_numbers_are_null_and_headers_match_in_any_case(spark):
+    path = os.path.join(tempfile.mkdtemp(), "own.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('Description,Unit,Location,Rate\nPaint,"",Nairobi,""\nDoor,No.,Nairobi,5\n')
+    assert [tuple(r) for r in read_catalog_csv(spark, path).collect()] == [("Paint", "", "Nairobi", None), ("Door", "No.", "Nairobi", 5.0)]
+
+
+def test_catalog_without_ids_is_numbered_in_file_order(spark):
+    path = os.path.join(tempfile.mkdtemp(), "own.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("Description,Unit,Location,Rate\nPaint,Ltr,Nairobi,3\nDoor,No.,Nairobi,5\n")
+    catalog, seeded = load_or_seed(spark, path, None, None, fmt="csv")
+    assert not seeded
+    assert sorted((r["entry_id"], r["description"]) for r in catalog.collect()) == [(1, "Paint"), (2, "Door")]
+
+
+def test_fingerprints_tell_which_column_is_null(spark):
+    left = spark.createDataFrame([("kg", None)], "unit string, location string")
+    right = spark.createDataFrame([(None, "kg")], "unit string, location string")
+    assert fingerprint(left) != fingerprint(right)
+
+
+def test_only_a_missing_table_counts_as_missing(spark):
+    folder = tempfile.mkdtemp()
+    assert read_if_complete(spark, os.path.join(folder, "none")) is None
+    with open(os.path.join(folder, "broken.parquet"), "wb") as file:
+        file.write(b"not a table")
+    with pytest.raises(Exception):
+        read_if_complete(spark, os.path.join(folder, "broken.parquet"))

@@ -67,7 +67,7 @@ def test_blocked_and_single_block_plans_agree(spark):
         assert one[k] == pytest.approx(many[k], abs=1e-12)
 
 
-def test_approximate_is_never_above_exact(spark):
+def test_search_without_tolerance_is_exact(spark):
     index = ConfidenceIndex.fit(_catalog(spark))
     req = spark.createDataFrame([("paint Nairobi",), ("bar steel Nairobi",), ("Wall paint Mombasa",),
                                  ("Steel bar Nairobi",), ("unlisted Kisumu",)], "text string")
@@ -75,8 +75,8 @@ def test_approximate_is_never_above_exact(spark):
     texts = req.join(vecs, "text", "left").withColumn(
         "vec", F.coalesce("vec", F.array().cast(vecs.schema["vec"].dataType)))
     exact = {r[0]: r[1] for r in similarity.best_match(vecs, index.vectors, index.vocab.size).collect()}
-    approx = {r[0]: r[1] for r in similarity.approximate_best_match(texts, index.vectors, max_postings=1).collect()}
+    approx = {r[0]: r[1] for r in similarity.approximate_best_match(texts, index.vectors, tolerance=0.0).collect()}
     assert approx["unlisted Kisumu"] == 0.0
     assert approx["Steel bar Nairobi"] >= 0.999
     for k, v in exact.items():
-        assert 0.0 <= approx[k] <= v + 1e-9
+        assert approx[k] == pytest.approx(v, abs=1e-9)
