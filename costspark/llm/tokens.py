@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from costspark.llm.frames import add_columns, documents
 from costspark.llm.words import Words, fingerprints, mix, runs, text_bytes
 
-BLOCK_BYTES = 16 << 20  # texts that share one list of distinct pre-tokens
+BLOCK_BYTES = 8 << 20   # texts that share one list of distinct pre-tokens
 PART_BYTES = 64 << 20   # about this much text stands behind each part of the pre-tokens
 
 # The split pattern that the rank files were made with; pre_tokens() follows it.
