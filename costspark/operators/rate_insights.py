@@ -54,3 +54,27 @@ def monthly_trends(catalog: DataFrame, locations: DataFrame) -> DataFrame:
     previous = F.lag("median_rate").over(w)
     change = F.try_divide(F.col("median_rate") - previous, previous) * 100
     return monthly.withColumn("median_change_pct", change)
+
+
+def outliers(catalog: DataFrame, factor: float = 20.0) -> DataFrame:
+    """Entries whose rate is not positive, or ``factor`` times above or below the median of their item.
+
+    The median is that of the item in the entry's location when at least three positive rates are
+    stored there, else that of the item anywhere, again from three rates on; else it is null.
+    """
+    known = catalog.filter((F.col("rate") > 0) & ~F.isnan("rate") & F.col("description").isNotNull())
+
+    def medians(keys: list[str], name: str) -> DataFrame:
+        groups = known.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.median("rate").alias(name))
+        return groups.filter("n >= 3").drop("n")
+
+    near = medians(["description", "location"], "_near")
+    anywhere = medians(["description"], "_anywhere")
+    rate, median = F.col("rate"), F.col("median_rate")
+    reason = (F.when(rate <= 0, "not positive").when(rate > factor * median, "high")
+              .when(rate * factor < median, "low"))
+    return (catalog.filter(rate.isNotNull() & ~F.isnan(rate))
+            .join(near, ["description", "location"], "left").join(anywhere, "description", "left")
+            .withColumn("median_rate", F.coalesce("_near", "_anywhere")).withColumn("reason", reason)
+            .filter(F.col("reason").isNotNull())
+            .select("entry_id", "description", "location", "rate", "median_rate", "reason"))

@@ -22,3 +22,23 @@ SELECT description, location, month, entries, median_rate, min_rate, max_rate,
        (median_rate - lag(median_rate) OVER w) / lag(median_rate) OVER w * 100 AS median_change_pct
 FROM mo WINDOW w AS (PARTITION BY description, location ORDER BY month)
 """
+
+RATE_OUTLIERS_SQL = """
+WITH known AS (SELECT * FROM rate_entries WHERE rate > 0 AND NOT isnan(rate)),
+near AS (SELECT description, location, median(rate) AS m FROM known
+         WHERE description IS NOT NULL AND location IS NOT NULL GROUP BY ALL HAVING count(*) >= 3),
+anywhere AS (SELECT description, median(rate) AS m FROM known
+             WHERE description IS NOT NULL GROUP BY ALL HAVING count(*) >= 3),
+e AS (SELECT r.entry_id, r.description, r.location, r.rate, coalesce(n.m, a.m) AS median_rate
+      FROM rate_entries r LEFT JOIN near n ON r.description = n.description AND r.location = n.location
+      LEFT JOIN anywhere a ON r.description = a.description
+      WHERE r.rate IS NOT NULL AND NOT isnan(r.rate)),
+f AS (SELECT *, CASE WHEN rate <= 0 THEN 'not positive' WHEN rate > 20 * median_rate THEN 'high'
+                     WHEN rate * 20 < median_rate THEN 'low' END AS reason FROM e)
+SELECT * FROM f WHERE reason IS NOT NULL
+"""
+
+BILL_LINE_DUPLICATES_SQL = """
+SELECT bill_id, line_no, count(*) AS copies, item_ref, description, unit, quantity, loaded_at
+FROM bill_lines GROUP BY ALL HAVING count(*) > 1
+"""

@@ -44,9 +44,19 @@ def test_monthly_trends(spark):
 
 
 def test_analytics_match_sql(spark, sf001):
-    from costspark.plans import rates, rates_sql
+    from costspark.plans import bills, rates, rates_sql
     from tests.compare import assert_same_rows, run_sql
 
     for job, sql in [(rates.location_rate_index, rates_sql.LOCATION_RATE_INDEX_SQL),
-                     (rates.rate_trends, rates_sql.RATE_TRENDS_SQL)]:
+                     (rates.rate_trends, rates_sql.RATE_TRENDS_SQL),
+                     (rates.rate_outliers, rates_sql.RATE_OUTLIERS_SQL),
+                     (bills.bill_line_duplicates, rates_sql.BILL_LINE_DUPLICATES_SQL)]:
         assert_same_rows(job(spark, sf001).toPandas(), run_sql(sf001, sql))
+
+
+def test_outliers(spark):
+    rows = [(i, "Paint", "Nairobi", r) for i, r in enumerate([100.0, 110.0, 120.0, 110_000.0, 0.0, float("nan"), None, 1.0])]
+    rows += [(20, "Paint", None, 9000.0), (21, None, "Nairobi", 1e9), (22, None, None, -1.0)]
+    found = RI.outliers(spark.createDataFrame(rows, "entry_id long, description string, location string, rate double")).collect()
+    assert {r["entry_id"]: (r["median_rate"], r["reason"]) for r in found} == {
+        3: (110.0, "high"), 4: (110.0, "not positive"), 7: (110.0, "low"), 20: (115.0, "high"), 22: (None, "not positive")}
