@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from costspark.functions.numbers import nan_to_null, strip_space
 from costspark.operators.ordering import consecutive_rank
+from costspark.session import fingerprint, store_result, stored_result, stored_results
 
 # Units a catalog entry may carry, compared exactly.
 UNITS = ("m³", "m²", "m", "kg", "No.", "Sqm", "Sum", "Tonne", "Ltr")
@@ -80,6 +81,27 @@ def append_entries(catalog: DataFrame, new_entries: DataFrame, order_col: str,
     return catalog.select(*CATALOG_COLUMNS).unionByName(numbered)
 
 
+def append_stored(catalog: DataFrame, new_entries: DataFrame, order_col: str, folder: str) -> DataFrame:
+    """``catalog`` with all that was ever appended to it under ``folder``, ``new_entries`` included.
+
+    The new entries are numbered after the current maximum and stored as more
+    files; nothing stored before is rewritten.  A batch is known by its content
+    with ``order_col``, so appending it again adds nothing.
+    """
+    spark = catalog.sparkSession
+    rows = catalog.select(*CATALOG_COLUMNS)
+
+    def with_appended() -> DataFrame:
+        appended = stored_results(spark, folder)
+        return rows if appended is None else rows.unionByName(appended)
+
+    batch = f"{folder}/{fingerprint(new_entries)}"
+    if stored_result(spark, batch) is None:
+        numbered = number_after(new_entries, max_entry_id(with_appended()), order_col)
+        store_result(numbered.select(*CATALOG_COLUMNS), batch)
+    return with_appended()
+
+
 def normalized_op(op: Column) -> Column:
     return F.lower(strip_space(op))
 

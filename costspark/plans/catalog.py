@@ -56,11 +56,20 @@ def _idempotent(spark: SparkSession, kind: str, inputs: list[DataFrame], build)
     return store_result(build(), folder)
 
 
+def appended_folder(entries: DataFrame, new_entries: DataFrame, job: str) -> str:
+    """Where ``job`` stores what it appends to this catalog from this input."""
+    key = "-".join([RESULT_VERSION, fingerprint(entries.select("entry_id")), fingerprint(new_entries)])
+    return f"{storage_root(entries.sparkSession)}/catalog/{job}/{key}"
+
+
 def catalog_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserted entries appended as given after the current maximum id; nothing checked."""
+    """Inserted entries appended as given after the current maximum id; nothing checked.
+
+    Only the new entries are written, as files beside the catalog; a rerun adds nothing.
+    """
     entries = _entries(spark, data_dir)
     inserts = _inserts(spark, data_dir).withColumn("rate", nan_to_null(F.col("rate")))
-    return C.append_entries(entries, inserts, "change_id")
+    return C.append_stored(entries, inserts, "change_id", appended_folder(entries, inserts, "appended"))
 
 
 def catalog_add_entries(spark: SparkSession, data_dir: str) -> DataFrame:

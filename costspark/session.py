@@ -113,6 +113,14 @@ def stored_result(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(done[0]) if done else None
 
 
+def stored_results(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All finished results in the subfolders of ``folder`` as one table, or None."""
+    marks = read_if_complete(spark, f"{folder}/*/*.done")
+    done = [] if marks is None else sorted((r["path"] for r in marks.collect()), reverse=True)
+    first = {path.rpartition("/")[0]: path for path in done}  # as in stored_result
+    return spark.read.parquet(*first.values()) if first else None
+
+
 def store_result(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as a new attempt under ``folder`` and mark it finished; returns it read back.
 

@@ -7,15 +7,14 @@ formulas are not evaluated.  Each file is parsed or written inside one task,
 in Arrow batches; a file that cannot be read gives an error row instead of
 failing the job.
 
-Writing uses the local file API of the executors, so the output folder must
-be a path every executor can write (a shared mount).
+Files are written by the executors to the file system that the output folder
+names, so the folder must lie in a store that all of them share.
 """
 
 from __future__ import annotations
 
 import io
 import math
-import os
 import re
 import uuid
 import zipfile
@@ -23,6 +22,7 @@ from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +56,13 @@ def column_index(ref: str) -> int:
     return n - 1
 
 
-_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+# Characters that XML forbids or changes, and an underscore that would begin an escape.
+_FORBIDDEN = "\x00-\x08\x0b-\x1f\ufffe\uffff"
+_TO_ESCAPE = re.compile(f"[{_FORBIDDEN}]|_(?=x[0-9A-Fa-f]{{4}}[_{_FORBIDDEN}])")
 
 
 def _text(value: str) -> str:
-    return escape(_ILLEGAL.sub(lambda m: f"_x{ord(m.group()):04X}_", value))
+    return escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m.group()):04X}_", value))
 
 
 def _cell(ref: str, value) -> str:
@@ -208,38 +210,44 @@ def local_path(path: str) -> str:
 
 
 def write_workbooks(lines: DataFrame, folder: str, sheet: str, run_time: str,
-                    bill_col: str = "bill_id", order_col: str = "line_no") -> DataFrame:
+                    bill_col: str = "bill_id", order_col: str = "line_no",
+                    row_limit: int = SHEET_ROW_LIMIT) -> DataFrame:
     """One workbook per bill in ``folder``; returns the manifest of files.
 
-    Each file holds one sheet named ``sheet``: the input column names, then the
-    bill's rows in ``order_col`` order with repeats kept.  A bill that cannot
-    be written (for example one longer than a sheet allows) gets ``error`` set
-    and ``rows`` 0; the other bills are still written.  Files are written under a
-    temporary name and renamed, so a retried task replaces its own output.  The
-    manifest is lazy: materialise it once.  One bill is one file, so
-    one bill's rows are handled by one task; bills beyond the sheet limit are
-    refused before any rows are grouped.
+    ``folder`` must be new.  Each file holds one sheet named ``sheet``: the input
+    column names, then the bill's rows in ``order_col`` order with repeats kept.  A
+    bill that cannot be written gets ``error`` set and ``rows`` 0; the other bills are
+    still written.  Files are written under a temporary name and renamed, so a file
+    with its final name is whole and a retried task keeps it.  The manifest is lazy:
+    materialise it once.  One bill is one file, so one task handles its rows.  Bills
+    with more rows than a sheet holds are stored as one Parquet table instead, at
+    ``folder`` with ``-oversized`` after it, before any rows are grouped.
     """
     columns = lines.columns
-    folder = local_path(folder)
     sizes = lines.groupBy(bill_col).agg(F.count(F.lit(1)).alias("_rows"))
-    too_big = sizes.filter(F.col("_rows") >= SHEET_ROW_LIMIT)
-    fits = lines.join(sizes.filter(F.col("_rows") < SHEET_ROW_LIMIT).select(bill_col), bill_col, "left_semi")
+    too_big = sizes.filter(F.col("_rows") >= row_limit)
+    fits = lines.join(sizes.filter(F.col("_rows") < row_limit).select(bill_col), bill_col, "left_semi")
+    oversized = f"{folder}-oversized"
+    if too_big.head(1):
+        lines.join(too_big, bill_col, "left_semi").select(columns).write.parquet(oversized)
+    folder = local_path(folder)
 
     def write_one(pdf: pd.DataFrame) -> pd.DataFrame:
         bill = pdf[bill_col].iloc[0]
-        path = os.path.join(folder, f"bq_{bill}_{run_time}.xlsx")
+        path = f"{folder}/bq_{bill}_{run_time}.xlsx"
         try:
             pdf = pdf.sort_values(order_col, kind="stable")
             rows = [[None if (v is None or (isinstance(v, float) and math.isnan(v))) else
                      (v.item() if hasattr(v, "item") else (v.isoformat() if hasattr(v, "isoformat") else v))
                      for v in rec] for rec in pdf[columns].astype(object).itertuples(index=False, name=None)]
             data = xlsx_bytes(sheet, columns, rows)
-            os.makedirs(folder, exist_ok=True)
-            partial = f"{path}.{uuid.uuid4().hex}.partial"
-            with open(partial, "wb") as fh:
-                fh.write(data)
-            os.replace(partial, path)
+            store, place = fs.FileSystem.from_uri(path)
+            if store.get_file_info(place).type == fs.FileType.NotFound:
+                store.create_dir(place.rpartition("/")[0])
+                partial = f"{place}.{uuid.uuid4().hex}.partial"
+                with store.open_output_stream(partial) as fh:
+                    fh.write(data)
+                store.move(partial, place)
             return pd.DataFrame([(int(bill), path, sheet, len(rows), None)],
                                 columns=["bill_id", "path", "sheet", "rows", "error"])
         except Exception as exc:
@@ -249,5 +257,5 @@ def write_workbooks(lines: DataFrame, folder: str, sheet: str, run_time: str,
     written = fits.groupBy(bill_col).applyInPandas(write_one, MANIFEST_SCHEMA)
     refused = too_big.select(F.col(bill_col).cast("long").alias("bill_id"), F.lit(None).cast("string").alias("path"),
                              F.lit(sheet).alias("sheet"), F.lit(0).cast("long").alias("rows"),
-                             F.lit("bill has more rows than a sheet holds").alias("error"))
+                             F.lit(f"bill has more rows than a sheet holds; its lines are in {oversized}").alias("error"))
     return written.unionByName(refused)

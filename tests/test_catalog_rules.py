@@ -94,6 +94,25 @@ def test_append_keeps_duplicates_with_higher_ids(spark):
     assert [r["entry_id"] for r in out] == [1, 2, 3]
 
 
+def test_stored_appends_add_files_once(spark, tmp_path):
+    folder = str(tmp_path / "appended")
+    cat = spark.createDataFrame([(4, "A", "kg", "Nairobi", 1.0)], CATALOG)
+    schema = "change_id long, description string, unit string, location string, rate double"
+    first = spark.createDataFrame([(7, "C", "kg", "Nairobi", 1.0), (3, "B", None, "Nairobi", None)], schema)
+    second = spark.createDataFrame([(8, "A", "kg", "Nairobi", 1.0)], schema)
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in (tmp_path / "appended").rglob("*.parquet")}
+
+    C.append_stored(cat, first, "change_id", folder)
+    before = files()
+    C.append_stored(cat, second, "change_id", folder)
+    after = files()
+    again = C.append_stored(cat, first, "change_id", folder)
+    assert before.items() < after.items() and files() == after
+    assert sorted((r["entry_id"], r["description"]) for r in again.collect()) == [(4, "A"), (5, "B"), (6, "C"), (7, "A")]
+
+
 def test_consecutive_rank_matches_sorted_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k")).repartition(13)
     ranked = consecutive_rank(df, ["k"], "rank", partitions=6).orderBy("k").collect()

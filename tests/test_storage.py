@@ -56,6 +56,20 @@ def test_xlsx_codec_round_trip():
     assert data[1] == (2, {0: " lead", 1: "6\" pipe\x01", 2: "-3", 3: "", 4: "FALSE"})
 
 
+def test_xlsx_text_is_unchanged():
+    texts = ["a\rb\r\nc", "_x0041_", "_x0041_x0042_", "_x0041\x01", "__x005F_", "\ufffe\uffff", "<&>\"'", "\t\n "]
+    _, data = read_first_sheet(xlsx_bytes("S", ["t"], [[t] for t in texts]))
+    assert [cells[0] for _, cells in data] == texts
+
+
+def test_bills_longer_than_a_sheet_are_stored_as_a_table(spark):
+    lines = spark.createDataFrame([(7, 1, "Door"), (7, 2, "Paint"), (8, 1, "Tile")], "bill_id long, line_no long, description string")
+    folder = os.path.join(tempfile.mkdtemp(), "files")
+    manifest = {r["bill_id"]: r for r in write_workbooks(lines, folder, "S", "20250101_000000", row_limit=2).collect()}
+    assert manifest[8]["rows"] == 1 and manifest[7]["rows"] == 0 and f"{folder}-oversized" in manifest[7]["error"]
+    assert sorted(map(tuple, spark.read.parquet(f"{folder}-oversized").collect())) == [(7, 1, "Door"), (7, 2, "Paint")]
+
+
 def test_workbook_sink_then_scan(spark):
     lines = spark.createDataFrame(
         [(7, 2, "Paint", 3.0), (7, 1, "Door", None), (7, 2, "Paint", 3.0), (8, 1, "Tile", 1.5)],
