@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,22 @@ def documents(spark: SparkSession, data_dir: str, name: str = "documents") -> Da
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on Arrow batches, followed by handing freed memory back to the system.
+
+    Spark keeps Python workers for later tasks, so what they hold on to would add up over many jobs.
+    """
+
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def add_columns(df: DataFrame, fields: str, make: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """``df`` with columns that ``make`` computes from each Arrow batch.
 
@@ -34,7 +51,7 @@ def add_columns(df: DataFrame, fields: str, make: Callable[[pa.RecordBatch], lis
                 own = [batch.column(i) for i, c in enumerate(batch.schema.names) if c.lower() not in taken]
                 yield pa.RecordBatch.from_arrays(own + make(batch), names=names)
 
-    return df.mapInArrow(run, T.StructType([df.schema[c] for c in rest] + list(new)))
+    return df.mapInArrow(releasing(run), T.StructType([df.schema[c] for c in rest] + list(new)))
 
 
 def stored(df: DataFrame, kind: str) -> DataFrame:

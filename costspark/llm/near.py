@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costspark.llm.frames import documents, stored
+from costspark.llm.frames import documents, releasing, stored
 from costspark.llm.words import PLAIN_WORDS, mix, split_words
 
 SHINGLE_WORDS = 5
@@ -255,7 +255,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
 
     runs = np.arange(runs_needed(similarity, recall), dtype=np.uint64) << _RUN_SHIFT
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    rows = stored(own.mapInArrow(read, "doc_id long, set long, samples binary"), "near-rows")
+    rows = stored(own.mapInArrow(releasing(read), "doc_id long, set long, samples binary"), "near-rows")
     sets = stored(rows.where("doc_id is not null and set is not null").groupBy("set").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("samples").alias("samples")), "near-sets")
 
@@ -277,13 +277,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
         sizes = stored(paths.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "near-parts")
         return stored(paths.join(sizes, "node"), "near-parts")
 
-    parts = shared(sets.select("set", "samples").mapInArrow(begin, "node long, set long"))
+    parts = shared(sets.select("set", "samples").mapInArrow(releasing(begin), "node long, set long"))
     leaves = parts.where(F.col("n") <= part_sets)
     for level in range(FIRST_LEVELS, MOST_LEVELS):
         large = parts.where(F.col("n") > part_sets)
         if not large.head(1):
             break
-        parts = shared(sets.join(large, "set").select("set", "samples", "node").mapInArrow(deeper, "node long, set long"))
+        parts = shared(sets.join(large, "set").select("set", "samples", "node").mapInArrow(releasing(deeper), "node long, set long"))
         leaves = leaves.union(parts.where(F.col("n") <= part_sets) if level + 1 < MOST_LEVELS else parts)
 
     held = leaves.groupBy("set").agg(F.collect_list("node").alias("leaves"))  # at most a few per run
@@ -310,7 +310,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
                 data, ends = prints.astype(np.uint32).tobytes(), np.r_[heads, len(prints)] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array([data[ends[i]:ends[i + 1]] for i in first], pa.binary())], names=["set", "shingles"])
 
-    texts = (own.where("doc_id is not null").select("text").mapInArrow(shingles, "set long, shingles binary")
+    texts = (own.where("doc_id is not null").select("text").mapInArrow(releasing(shingles), "set long, shingles binary")
              .join(likely.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.first("shingles").alias("shingles")))
     texts = stored(texts.join(known.drop("samples"), "set"), "near-sets")
     links = stored(likely.join(texts, "set").groupBy(group).applyInArrow(

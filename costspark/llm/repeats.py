@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costspark.llm.frames import add_columns, documents
+from costspark.llm.frames import add_columns, documents, releasing
 from costspark.llm.words import WHITE_SPACE_WORDS, mix, runs, split_words, text_bytes
 
 REPEAT_WORDS = 50
@@ -147,8 +147,8 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
             later = _later(mix(np.repeat(heads["phrase"], heads["n"]) ^ mix(prints.astype(np.uint64))), doc)
             yield made(_spans(doc[later], np.repeat(heads["tag"], heads["n"])[later], (np.repeat(heads["begin"], heads["n"]) + within)[later], length))
 
-    return (rows.mapInArrow(split, "part long, heads binary, prints binary, spans binary")
-            .repartition(parts, "part").mapInArrow(judge, _SPANS))
+    return (rows.mapInArrow(releasing(split), "part long, heads binary, prints binary, spans binary")
+            .repartition(parts, "part").mapInArrow(releasing(judge), _SPANS))
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "text") -> DataFrame:

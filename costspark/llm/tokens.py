@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costspark.llm.frames import add_columns, documents
+from costspark.llm.frames import add_columns, documents, releasing
 from costspark.llm.words import Words, fingerprints, mix, runs, text_bytes
 
 BLOCK_BYTES = 8 << 20   # texts that share one list of distinct pre-tokens
@@ -209,9 +209,9 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text", ids: str
         return rows.select(rest).append_column(ids, pa.chunked_array(out))
 
     plain = T.StructType.fromDDL("_block long, _at long, _n long, _numbers binary, _parts binary")
-    found = (docs.mapInArrow(distinct, "part int, block long, words binary, sizes binary").repartitionById(parts, "part")
-             .mapInArrow(encode, "block long, part int, ids binary, sizes binary"))
-    return (docs.mapInArrow(place, T.StructType([*plain, *kept])).groupBy("_block").cogroup(found.groupBy("block"))
+    found = (docs.mapInArrow(releasing(distinct), "part int, block long, words binary, sizes binary").repartitionById(parts, "part")
+             .mapInArrow(releasing(encode), "block long, part int, ids binary, sizes binary"))
+    return (docs.mapInArrow(releasing(place), T.StructType([*plain, *kept])).groupBy("_block").cogroup(found.groupBy("block"))
             .applyInArrow(join, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])))
 
 
