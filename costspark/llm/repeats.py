@@ -110,12 +110,12 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
                 heads["n"] = np.diff(np.r_[first, len(doc)])
                 part = (mix(heads["phrase"]) % np.uint64(parts)).astype(np.int64)
                 of = np.repeat(part, heads["n"])
-                short = prints.astype(np.uint32)[np.argsort(of, kind="stable")]
+                own = prints[np.argsort(of, kind="stable")]
                 order = np.argsort(part, kind="stable")
                 heads, part = heads[order], part[order]
                 cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
                 ends = np.r_[0, np.cumsum(heads["n"])]
-                out = [(int(part[a]), heads[a:b].tobytes(), short[ends[a]:ends[b]].tobytes(), None) for a, b in zip(cut, np.r_[cut[1:], len(part)])]
+                out = [(int(part[a]), heads[a:b].tobytes(), own[ends[a]:ends[b]].tobytes(), None) for a, b in zip(cut, np.r_[cut[1:], len(part)])]
                 if len(spans[0]):
                     out.append((int(spans[0][0] % parts), None, None, np.array(spans, dtype=np.int64).tobytes()))
                 yield pa.RecordBatch.from_arrays(
@@ -135,7 +135,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
                     yield made(np.frombuffer(spans.as_buffer(), dtype=np.int64).reshape(4, -1))
                 else:
                     heads.append(np.frombuffer(head.as_buffer(), dtype=[("phrase", "u8"), ("doc", "i8"), ("tag", "i4"), ("begin", "i4"), ("n", "i4")]).copy())
-                    prints.append(np.frombuffer(own.as_buffer(), dtype=np.uint32).copy())
+                    prints.append(np.frombuffer(own.as_buffer(), dtype=np.uint64).copy())
         if heads:
             heads, prints = np.concatenate(heads), np.concatenate(prints)
             start = np.cumsum(heads["n"]) - heads["n"]
@@ -144,7 +144,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
             within = np.arange(len(prints)) - np.repeat(np.cumsum(heads["n"]) - heads["n"], heads["n"])
             prints = prints[np.repeat(start[order], heads["n"]) + within]
             doc = np.repeat(heads["doc"], heads["n"])
-            later = _later(mix(np.repeat(heads["phrase"], heads["n"]) ^ mix(prints.astype(np.uint64))), doc)
+            later = _later(mix(np.repeat(heads["phrase"], heads["n"]) ^ mix(prints)), doc)
             yield made(_spans(doc[later], np.repeat(heads["tag"], heads["n"])[later], (np.repeat(heads["begin"], heads["n"]) + within)[later], length))
 
     return (rows.mapInArrow(releasing(split), "part long, heads binary, prints binary, spans binary")

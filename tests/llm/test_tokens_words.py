@@ -66,6 +66,13 @@ def test_repeated_passages(spark):
     assert remove_repeats(docs.where("doc_id < 0"), 5).count() == 0
 
 
+def test_passages_that_share_half_a_fingerprint_stay(spark):
+    # Made up: the last 32 bits of the fingerprints of these two lines are equal, and so is their first phrase.
+    lines = [f"all rights reserved by the owners of this page{n}" for n in (94543, 386825)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeats(docs, 9).collect()} == {i: (t, 0) for i, t in enumerate(lines)}
+
+
 def test_benchmark_matches(spark):
     items = spark.createDataFrame([("q1", "one two three four"), ("q2", "Seven, eight"), ("q3", None), ("q4", "")], "item_id string, text string")
     docs = spark.createDataFrame([(1, "x one TWO three. y seven eight"), (2, "one two x three four"), (3, None), (4, "zero one two three four five"), (4, "eight seven")],
