@@ -2,9 +2,9 @@
 
 Every suffix of every text is cut at the repeat length.  A cut suffix belongs to the group of the
 phrase in it with the smallest fingerprint; equal suffixes always share that phrase, so each group is
-judged on its own.  Groups are dealt out in parts that fit in memory.  Within a part, equal suffixes
-form one node; all but those of the smallest document are repeats.  Neighbouring repeats are joined
-to maximal ones.
+judged on its own.  Groups are dealt out in parts that fit in memory; the group of a phrase that is
+too frequent for one part is dealt out by whole suffixes.  Within a part, equal suffixes form one node;
+all but those of the smallest document are repeats.  Neighbouring repeats are joined to maximal ones.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ REPEAT_WORDS = 50
 PHRASE_WORDS = 8
 BLOCK_BYTES = 8 << 20   # texts whose repeats are found together before anything is shuffled
 PART_BYTES = 12 << 20   # about this much text stands behind each part of the groups
+GROUP_SUFFIXES = 500_000  # larger groups are split
+SAMPLE_BYTES = 32 << 20   # text in which frequent phrases are counted
 
 _SPANS = "doc_id long, tag int, begin int, finish int"
 
@@ -77,6 +79,25 @@ def _tag(text: str) -> Column:
     return F.pmod(F.xxhash64(text), F.lit((1 << 31) - 1)).cast("int")
 
 
+def _frequent_phrases(rows: DataFrame, size: int, length: int) -> np.ndarray:
+    """The phrases whose groups hold more than about GROUP_SUFFIXES suffixes, estimated from a sample.
+
+    They only decide where suffixes are compared, so a phrase that the sample misses changes no result.
+    """
+    share = min(1.0, SAMPLE_BYTES / max(1, size))
+
+    def count(batches):
+        for batch in batches:
+            for low, high in runs(text_bytes(batch.column(0))[1], BLOCK_BYTES):
+                phrase, n = np.unique(_suffixes(batch.column(0).slice(low, high - low), length)[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(n)], names=["phrase", "n"])
+
+    picked = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    found = (picked.mapInArrow(releasing(count), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > GROUP_SUFFIXES * share).collect())
+    return np.array([r["phrase"] for r in found], dtype=np.int64).view(np.uint64)
+
+
 def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "text") -> DataFrame:
     """Spans of words (begin to finish, from 0) that a document with a smaller doc_id also holds.
 
@@ -87,6 +108,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
                        F.col(text).alias("text")).dropna()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES))
+    frequent = _frequent_phrases(rows, size, length)
 
     def split(batches):
         """Settle repeats within a block; the rest goes to the part of its phrase."""
@@ -101,16 +123,16 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
                 known = _later(prints, doc)
                 spans = _spans(doc[known], tag[known], begin[known], length)
                 doc, tag, begin, prints, phrase = (x[~known] for x in (doc, tag, begin, prints, phrase))
-                # Neighbouring suffixes with one phrase travel under one head.
+                part = (mix(np.where(np.isin(phrase, frequent), prints, phrase)) % np.uint64(parts)).astype(np.int64)
+                # Neighbouring suffixes with one phrase and part travel under one head.
                 new = np.ones(len(doc), dtype=bool)
-                new[1:] = (phrase[1:] != phrase[:-1]) | (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (begin[1:] != begin[:-1] + 1)
+                new[1:] = (phrase[1:] != phrase[:-1]) | (part[1:] != part[:-1]) | (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (begin[1:] != begin[:-1] + 1)
                 first = np.flatnonzero(new)
                 heads = np.zeros(len(first), dtype=[("phrase", "u8"), ("doc", "i8"), ("tag", "i4"), ("begin", "i4"), ("n", "i4")])
                 heads["phrase"], heads["doc"], heads["tag"], heads["begin"] = phrase[first], doc[first], tag[first], begin[first]
                 heads["n"] = np.diff(np.r_[first, len(doc)])
-                part = (mix(heads["phrase"]) % np.uint64(parts)).astype(np.int64)
-                of = np.repeat(part, heads["n"])
-                own = prints[np.argsort(of, kind="stable")]
+                own = prints[np.argsort(part, kind="stable")]
+                part = part[first]
                 order = np.argsort(part, kind="stable")
                 heads, part = heads[order], part[order]
                 cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])

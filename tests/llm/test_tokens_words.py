@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from costspark.llm import tokens
+from costspark.llm import repeats, tokens
 from costspark.llm.decontaminate import find_test_items, test_suffixes as suffixes
 from costspark.llm.licenses import align, find_licenses
 from costspark.llm.repeats import remove_repeats
@@ -73,6 +74,19 @@ def test_passages_that_share_half_a_fingerprint_stay(spark):
     assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeats(docs, 9).collect()} == {i: (t, 0) for i, t in enumerate(lines)}
 
 
+def test_passages_around_a_frequent_phrase_are_compared_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_SUFFIXES", 20)
+    # Made up lines, most of which belong to the group of the phrase that they share.
+    lines = [f"all rights reserved by the owners of this page{n}" for n in range(200)]
+    docs = spark.createDataFrame([(i, lines[i % 200]) for i in range(400)], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    found = repeats.repeated_spans(docs, 9).select("doc_id", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(200, 400))
+    phrase = repeats._suffixes(pa.array(lines), 9)[3]
+    phrases, n = np.unique(phrase, return_counts=True)
+    shared = set(np.flatnonzero(phrase == phrases[n.argmax()]).tolist())
+    assert len({r["part"] for r in found if r["doc_id"] - 200 in shared}) > 1
+
+
 def test_benchmark_matches(spark):
     items = spark.createDataFrame([("q1", "one two three four"), ("q2", "Seven, eight"), ("q3", None), ("q4", "")], "item_id string, text string")
     docs = spark.createDataFrame([(1, "x one TWO three. y seven eight"), (2, "one two x three four"), (3, None), (4, "zero one two three four five"), (4, "eight seven")],
