@@ -1,7 +1,8 @@
 """License notices in texts, found by patience alignment with notice templates.
 
 Words that occur once in both the text and the template are anchors; the longest run of anchors in
-the same order is kept, and the gaps between them are aligned again in the same way.
+the same order is kept, and the gaps between them are aligned again in the same way.  The phrases
+that identify a license must stand in the text unbroken; only the words around them may differ.
 """
 
 from __future__ import annotations
@@ -14,26 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from costspark.llm.frames import add_columns, documents
-from costspark.llm.words import PLAIN_WORDS, split_words
+from costspark.llm.notices import Notice, all_notices
+from costspark.llm.words import PLAIN_WORDS, Words, split_words
 
 MIN_COVERAGE = 0.8
 
-# Short notices, and the opening words of longer license texts, by SPDX identifier.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-]
-
 
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     """Pairs of places with the same word, in order in both lists.
@@ -78,22 +64,72 @@ def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
+def _places(words: list[int], phrase: list[int], start: int = 0) -> int:
+    """The first place of ``phrase`` in ``words`` from ``start`` on, or -1."""
+    return next((i for i in range(start, len(words) - len(phrase) + 1) if words[i:i + len(phrase)] == phrase), -1)
+
+
+def _goes_on(words: Words, last: int) -> bool:
+    """Whether the name that ends with this word goes on, as "version 2" does in "version 2.1"."""
+    if last + 1 >= len(words.start) or words.start[last + 1] != words.end[last] + 1:
+        return False
+    mark, after = words.data[words.end[last]], words.data[words.start[last + 1]:words.end[last + 1]].tobytes()
+    return mark == ord(".") and after[:1].isdigit() and after != b"0" or mark == ord("-") and after not in (b"only", b"or", b"licensed")
+
+
+def find_licenses(docs: DataFrame, notices: list[Notice] | None = None,
                   coverage: float = MIN_COVERAGE, text: str = "text") -> DataFrame:
     """``docs`` with ``licenses``: license, coverage, first word (from 0) and words from there on.
 
-    A notice is found where at least ``coverage`` of its words align with a passage that has no gap
-    longer than the notice.  Each license is listed once, at its best coverage and then first place,
-    in order of place.  Null texts and texts without words have none.
+    A notice is found where its identifying phrases stand word for word and at least ``coverage`` of
+    all its words align around them.  A notice whose phrases are part of a longer one that is found too
+    does not count.  Each license is listed once, at its best coverage and then first place, in order
+    of place.  Null texts and texts without words have none.
     """
-    notices = NOTICES if notices is None else notices
-    codes = [np.concatenate([np.zeros(0, np.uint64), *[w.code for w in split_words(pa.array([t]), PLAIN_WORDS)]]) for _, t in notices]
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes]))
-    templates = [np.searchsorted(known, c).tolist() for c in codes]
-    weight = np.array([np.bincount(t, minlength=len(known)) for t in templates], dtype=np.float32).reshape(-1, len(known))
-
-    def passages(places: np.ndarray, gap: int) -> list[np.ndarray]:
-        return np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) > gap) + 1)
+    notices = all_notices() if notices is None else notices
+
+    def codes(texts: list[str]) -> list[np.ndarray]:
+        return [np.concatenate([np.zeros(0, np.uint64), *[w.code for w in split_words(pa.array([t]), PLAIN_WORDS)]]) for t in texts]
+
+    template_codes = codes([n[1] for n in notices])
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *template_codes]))
+    templates = [np.searchsorted(known, c).tolist() for c in template_codes]
+    # By first phrase: each notice with its phrases and their places in it.
+    by_phrase: dict[tuple[int, ...], list[tuple[int, list[tuple[int, list[int]]]]]] = {}
+    for which, (_, _, phrases) in enumerate(notices):
+        keys, at = [], 0
+        for phrase in codes(list(phrases)):
+            phrase = np.searchsorted(known, phrase).tolist()
+            at = _places(templates[which], phrase, at)
+            if at < 0:
+                raise ValueError(f"a phrase of {notices[which][0]} is not in its notice")
+            keys.append((at, phrase))
+            at += len(phrase)
+        by_phrase.setdefault(tuple(keys[0][1]), []).append((which, keys))
+
+    def match(words: Words, number: np.ndarray, low: int, high: int, at: int, which: int, keys: list) -> tuple | None:
+        """The notice aligned around its first phrase at ``at``, within the words low:high."""
+        template, pairs, spots = templates[which], [], []
+        inside = set(template)
+        if len(inside & set(number[low:high].tolist())) < coverage * len(inside) - (1 - coverage) * len(template):
+            return None
+        reach = 2 * len(template)
+        own, done = max(low, at - keys[0][0] - reach), 0
+        for place, phrase in [*keys, (len(template), [])]:
+            if spots and phrase:
+                near = number[own:min(high, own + place - done + reach)].tolist()
+                at = own + _places(near, phrase)
+                if at < own or _goes_on(words, at + len(phrase) - 1):
+                    return None
+            elif not phrase:
+                at = min(high, own + place - done + reach)
+            gap = [i for i in range(own, at) if number[i] in inside]
+            pairs += [(gap[i], done + j) for i, j in align(number[gap].tolist(), template[done:place])] if gap else []
+            spots += range(at, at + len(phrase))
+            pairs += zip(range(at, at + len(phrase)), range(place, place + len(phrase)))
+            own, done = at + len(phrase), place + len(phrase)
+        share = len(pairs) / len(template)
+        return (notices[which][0], share, [i for i, _ in pairs], spots) if share >= coverage else None
 
     def find(batch: pa.RecordBatch) -> list[pa.Array]:
         out: list[list] = [[] for _ in range(batch.num_rows)]
@@ -101,31 +137,31 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
             if not len(known) or not len(words.code):
                 continue
             number = np.minimum(np.searchsorted(known, words.code), len(known) - 1)
-            at = np.flatnonzero(known[number] == words.code)
-            held = np.zeros((len(words.first) - 1, len(known)), dtype=np.float32)
-            held[words.owner[at], number[at]] = 1
-            # A text that lacks too many of a notice's words cannot reach the coverage.
-            for row, which in np.argwhere(held @ weight.T >= coverage * weight.sum(axis=1) - 1e-4):
-                template, (name, _) = templates[which], notices[which]
-                if not template:
-                    continue
-                low, high = np.searchsorted(at, words.first[[row, row + 1]])
-                own = at[low:high]
-                own = own[weight[which][number[own]] > 0]
-                for passage in passages(own, len(template)):
-                    if len(passage) < coverage * len(template):
-                        continue
-                    places = own[passage]
-                    pairs = align(number[places].tolist(), template)
-                    share = len(pairs) / len(template)
-                    if share >= coverage:
-                        first, last = int(places[pairs[0][0]]), int(places[pairs[-1][0]])
-                        out[words.row + row].append({"license": name, "coverage": share, "start": first - int(words.first[row]), "words": last - first + 1})
-        for row, found in enumerate(out):
-            best: dict[str, dict] = {}
-            for x in sorted(found, key=lambda x: (-x["coverage"], x["start"], -x["words"])):
-                best.setdefault(x["license"], x)
-            out[row] = sorted(best.values(), key=lambda x: (x["start"], x["license"]))
+            number[known[number] != words.code] = -1
+            owner, order = words.owner, np.argsort(number, kind="stable")
+            ordered = number[order]
+            found: dict[int, list] = {}
+            for phrase, group in by_phrase.items():
+                at = order[slice(*np.searchsorted(ordered, [phrase[0], phrase[0] + 1]))]
+                at = at[at + len(phrase) <= len(number)]
+                for i, word in enumerate(phrase):
+                    at = at[number[at + i] == word]
+                for first in at[owner[at] == owner[at + len(phrase) - 1]].tolist():
+                    if not _goes_on(words, first + len(phrase) - 1):
+                        row = int(owner[first])
+                        low, high = words.first[row:row + 2].tolist()
+                        found.setdefault(row, []).extend(x for which, keys in group if (x := match(words, number, low, high, first, which, keys)))
+            for row, own in found.items():
+                taken: dict[int, str] = {}
+                best: dict[str, tuple] = {}
+                for license, share, places, spots in sorted(own, key=lambda x: (-len(x[2]), -x[1], min(x[2]))):
+                    if any(taken.get(i, license) == license for i in spots):
+                        for i in places:
+                            taken.setdefault(i, license)
+                        start, n = min(places) - int(words.first[row]), max(places) - min(places) + 1
+                        best[license] = min(best.get(license, (0, 0, 0)), (-share, start, -n))
+                out[words.row + row] = [{"license": name, "coverage": -share, "start": start, "words": -n}
+                                        for name, (share, start, n) in sorted(best.items(), key=lambda x: (x[1][1], x[0]))]
         kind = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("words", pa.int64())])
         return [pa.array(out, pa.list_(kind))]
 

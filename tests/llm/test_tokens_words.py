@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from costspark.llm import repeats, tokens
+from costspark.llm import notices, repeats, tokens
 from costspark.llm.decontaminate import find_test_items, test_suffixes as suffixes
 from costspark.llm.licenses import align, find_licenses
 from costspark.llm.repeats import remove_repeats
@@ -103,3 +104,18 @@ def test_notices(spark):
     docs = spark.createDataFrame([(1, "Hello. Released under the  mit license. Bye"), (2, "the license was released"), (3, None), (4, "")], "doc_id long, text string")
     found = {r["doc_id"]: [(x["license"], x["start"], x["words"]) for x in r["licenses"]] for r in find_licenses(docs).collect()}
     assert found == {1: [("MIT", 1, 5)], 2: [], 3: [], 4: []}
+
+
+def test_notices_of_related_licenses(spark):
+    folder = Path(notices.__file__).parent / "license_texts"
+    cases = [(t.read_text(encoding="utf-8"), [t.stem]) for t in sorted(folder.glob("*.txt"))]
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases += [(header.format(*x), [y]) for x, y in ((("General Public", "2"), "GPL-2.0"), (("General Public", "3"), "GPL-3.0"), (("Lesser General Public", "2.1"), "LGPL-2.1"),
+                                                    (("Lesser General Public", "3"), "LGPL-3.0"), (("Affero General Public", "3"), "AGPL-3.0"))]
+    cases += [("Released under the BSD License", []), ("Released under the BSD 2-Clause License", ["BSD-2-Clause"]), ("Released under the MIT No Attribution License", ["MIT-0"]),
+              ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]), ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]), ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]),
+              ("Licensed under the Apache License, Version 1.1", ["Apache-1.1"]), ("Licensed under the GNU GPL version 2.1", []), ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+              ("Licensed under the Apache License, Version 2.0 or the MIT License", ["Apache-2.0", "MIT"]), ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in find_licenses(docs).collect()}
+    assert [(t[:90], found[i]) for i, (t, _) in enumerate(cases)] == [(t[:90], names) for t, names in cases]
