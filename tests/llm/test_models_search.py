@@ -72,6 +72,31 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 300
 
 
+def test_neighbours_of_unequal_lengths(spark):
+    pick = np.random.default_rng(6)
+    centres = pick.normal(size=(60, 60))
+    x = centres[pick.integers(0, 60, 3000)] + 0.4 * pick.normal(size=(3000, 60))
+    x *= (np.where(np.arange(3000) % 2, 1.0, 1.6) / np.linalg.norm(x, axis=1))[:, None]
+    x[7] *= 100
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(docs, F.col("vec_id") % 50 == 0).collect()
+    hits = 0
+    for q in range(0, 3000, 50):
+        score = x @ x[q]
+        score[q] = -np.inf
+        own = {r["id"] for r in found if r["query_id"] == q}
+        assert len(own) == 20
+        hits += len(own & set(np.argsort(-score)[:20].tolist()))
+    assert hits >= 0.9 * 60 * 20
+
+
+def test_few_vectors_find_all_others(spark):
+    x = np.random.default_rng(7).normal(size=(15, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert nearest_vectors(docs, F.lit(True)).count() == 15 * 14
+
+
 def test_languages_of_unseen_documents(spark, sf001):
     found = document_languages(spark, sf001).join(documents(spark, sf001).select("doc_id", "lang", "text"), "doc_id")
     row = found.where("held_out and lang is not null and length(text) > 50").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
