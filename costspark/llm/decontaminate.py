@@ -6,6 +6,7 @@ by binary search, and neighbouring hits are joined to the longest verbatim match
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costspark.llm.frames import add_columns, documents
+from costspark.llm.frames import add_columns, documents, stored
 from costspark.llm.words import PLAIN_WORDS, split_words
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
-MAX_BENCHMARK_BYTES = 64 << 20
+PART_BYTES = 64 << 20  # test items that every task holds at a time
 
 
 @dataclass(frozen=True)
@@ -53,21 +54,24 @@ def _pack(numbers: np.ndarray, at: np.ndarray, window: int, bits: int, fill: np.
                 word = np.where(j < fill, word, np.uint64((1 << bits) - 1))
             level = level << np.uint64(bits) | word
         levels.append(level)
-    return np.array(levels).reshape(-1, len(at))
+    return np.array(levels).reshape(len(levels), len(at))
 
 
-def test_suffixes(benchmark: DataFrame, window: int = WINDOW_WORDS, item_id: str = "item_id",
-                  text: str = "text", max_bytes: int = MAX_BENCHMARK_BYTES) -> TestSuffixes:
-    """Prepare the test items; an item of fewer than ``window`` words is one shorter suffix.
+def test_parts(benchmark: DataFrame, window: int = WINDOW_WORDS, item_id: str = "item_id",
+               text: str = "text", part_bytes: int = PART_BYTES) -> Iterator[TestSuffixes]:
+    """The test items, prepared in parts of about ``part_bytes`` of text, as every task gets a whole part.
 
-    Their total size is checked first, as every task gets them all: beyond ``max_bytes`` this raises
-    ValueError, and the benchmark must be searched in parts.
+    An item belongs to one part.  Items without id or text are left out.
     """
-    rows = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text")).dropna().distinct()
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark holds {size} bytes of text, more than {max_bytes}")
-    rows = sorted((r["id"], r["text"]) for r in rows.collect())
+    rows = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(text).cast("string").alias("text")).dropna().distinct()
+    parts = -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes)
+    for part in range(max(1, parts)):
+        yield _suffixes([tuple(r) for r in rows.where(F.pmod(F.xxhash64("id"), F.lit(max(1, parts))) == part).collect()], window)
+
+
+def _suffixes(rows: list[tuple[str, str]], window: int) -> TestSuffixes:
+    """Test suffixes of items (id, text); an item of fewer than ``window`` words is one shorter suffix."""
+    rows.sort()
     names = sorted({name for name, _ in rows})
     number = {name: i for i, name in enumerate(names)}
     codes, item, start, length, base = [], [], [], [], 0
@@ -136,19 +140,30 @@ def _search(numbers: np.ndarray, tests: TestSuffixes, window: int) -> tuple[np.n
     return at[order[place]], which
 
 
-def find_test_items(docs: DataFrame, tests: TestSuffixes, window: int = WINDOW_WORDS, text: str = "text") -> DataFrame:
+def find_test_items(docs: DataFrame, tests: Iterable[TestSuffixes], window: int = WINDOW_WORDS, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` and ``matches``: the longest verbatim matches with test items.
 
     A match has the item, its first word in the document (from 0) and its number of words; it holds
     at least ``window`` words, or a whole shorter item.  Words are runs of letters, digits and
-    characters beyond ASCII, with A-Z lowered.  A null text has no words.
+    characters beyond ASCII, with A-Z lowered.  A null text has no words, and without test items
+    nothing is hit.  Columns of these names, in any case, are replaced.
+
+    Each part of ``tests`` takes a pass over ``docs``; the matches of all parts are put together.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tests)  # its size was checked
+    found = None
+    for part in tests:
+        found = _find(docs, part, None, window, text) if found is None else _find(stored(found, "benchmark-matches"), part, "matches", window, text)
+    return found
+
+
+def _find(docs: DataFrame, tests: TestSuffixes, earlier: str | None, window: int, text: str) -> DataFrame:
+    """One pass of :func:`find_test_items`, which adds to the matches in the column ``earlier``."""
+    shared = docs.sparkSession.sparkContext.broadcast(tests)  # a part of bounded size
 
     def find(batch: pa.RecordBatch) -> list[pa.Array]:
         tests = shared.value
         n_words, n_hit = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-        matches: list[list] = [[] for _ in range(batch.num_rows)]
+        matches: list[list] = batch.column(batch.schema.get_field_index(earlier)).to_pylist() if earlier else [[] for _ in range(batch.num_rows)]
         for words in split_words(batch.column(batch.schema.get_field_index(text)), PLAIN_WORDS, SHARD_BYTES):
             rows = len(words.first) - 1
             n_words[words.row:words.row + rows] = np.diff(words.first)
@@ -157,22 +172,24 @@ def find_test_items(docs: DataFrame, tests: TestSuffixes, window: int = WINDOW_W
             place = np.arange(len(words.code)) + words.owner  # one empty place after each document
             numbers = np.zeros(len(words.code) + rows + window, dtype=np.uint64)
             numbers[place] = np.where(same, number + 1, 0)
+            starts = words.first[:-1] + np.arange(rows)
+            known = [(starts[i] + m["start"], m["words"]) for i in range(rows) for m in matches[words.row + i]]
             at, which = _search(numbers, tests, window)
-            if not len(at):
+            if not len(at) and not known:
                 continue
             # Hits that go on in both texts are one longer match.
             item, along, length = tests.item[which], at - tests.start[which], tests.length[which]
             order = np.lexsort((at, along, item))
             at, item, along, length = at[order], item[order], along[order], length[order]
-            new = np.r_[True, (item[1:] != item[:-1]) | (along[1:] != along[:-1]) | (at[1:] != at[:-1] + 1)]
-            first, last = np.flatnonzero(new), np.r_[np.flatnonzero(new)[1:], len(at)] - 1
+            new = np.r_[True, (item[1:] != item[:-1]) | (along[1:] != along[:-1]) | (at[1:] != at[:-1] + 1)][:len(at)]
+            first = np.flatnonzero(new)
+            last = np.r_[first[1:], len(at)][:len(first)] - 1
             begin, end = at[first], at[last] + length[last]
             covered = np.zeros(len(numbers) + 1, np.int64)
-            np.add.at(covered, begin, 1)
-            np.add.at(covered, end, -1)
+            np.add.at(covered, np.r_[begin, [b for b, _ in known]].astype(np.int64), 1)
+            np.add.at(covered, np.r_[end, [b + n for b, n in known]].astype(np.int64), -1)
             hit = np.cumsum(covered)[place] > 0
             n_hit[words.row:words.row + rows] = np.bincount(words.owner, weights=hit, minlength=rows)
-            starts = words.first[:-1] + np.arange(rows)
             owner = np.searchsorted(starts, begin, side="right") - 1
             for o, i, b, e in zip(owner, item[first], begin, end):
                 matches[words.row + o].append({"item_id": tests.names[i], "start": int(b - starts[o]), "words": int(e - b)})
@@ -185,12 +202,12 @@ def find_test_items(docs: DataFrame, tests: TestSuffixes, window: int = WINDOW_W
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents without any verbatim match, with the columns they came with."""
     own = docs.withColumn("_text", F.col("text")).select("_text", F.struct(*docs.columns).alias("_row"))
-    return find_test_items(own, test_suffixes(benchmark, window), window, "_text").where("n_hit = 0").select("_row.*")
+    return find_test_items(own, test_parts(benchmark, window), window, "_text").where("n_hit = 0").select("_row.*")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those inside test items, and which items it holds."""
-    tests = test_suffixes(documents(spark, data_dir, "benchmark"))
+    tests = test_parts(documents(spark, data_dir, "benchmark"))
     found = find_test_items(documents(spark, data_dir).select("doc_id", "text"), tests)
     items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),

@@ -107,11 +107,11 @@ def find_licenses(docs: DataFrame, notices: list[Notice] | None = None,
             at += len(phrase)
         by_phrase.setdefault(tuple(keys[0][1]), []).append((which, keys))
 
-    def match(words: Words, number: np.ndarray, low: int, high: int, at: int, which: int, keys: list) -> tuple | None:
-        """The notice aligned around its first phrase at ``at``, within the words low:high."""
+    def match(words: Words, number: np.ndarray, present: set[int], low: int, high: int, at: int, which: int, keys: list) -> tuple | None:
+        """The notice aligned around its first phrase at ``at``, within the words low:high; ``present`` are the different ones."""
         template, pairs, spots = templates[which], [], []
         inside = set(template)
-        if len(inside & set(number[low:high].tolist())) < coverage * len(inside) - (1 - coverage) * len(template):
+        if len(inside & present) < coverage * len(inside) - (1 - coverage) * len(template):
             return None
         reach = 2 * len(template)
         own, done = max(low, at - keys[0][0] - reach), 0
@@ -141,6 +141,7 @@ def find_licenses(docs: DataFrame, notices: list[Notice] | None = None,
             owner, order = words.owner, np.argsort(number, kind="stable")
             ordered = number[order]
             found: dict[int, list] = {}
+            present: dict[int, set[int]] = {}
             for phrase, group in by_phrase.items():
                 at = order[slice(*np.searchsorted(ordered, [phrase[0], phrase[0] + 1]))]
                 at = at[at + len(phrase) <= len(number)]
@@ -150,7 +151,9 @@ def find_licenses(docs: DataFrame, notices: list[Notice] | None = None,
                     if not _goes_on(words, first + len(phrase) - 1):
                         row = int(owner[first])
                         low, high = words.first[row:row + 2].tolist()
-                        found.setdefault(row, []).extend(x for which, keys in group if (x := match(words, number, low, high, first, which, keys)))
+                        if row not in present:
+                            present[row] = set(number[low:high].tolist())
+                        found.setdefault(row, []).extend(x for which, keys in group if (x := match(words, number, present[row], low, high, first, which, keys)))
             for row, own in found.items():
                 taken: dict[int, str] = {}
                 best: dict[str, tuple] = {}

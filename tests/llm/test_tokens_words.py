@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import regex
 from pyspark.sql import functions as F
 
 from costspark.llm import notices, repeats, tokens
-from costspark.llm.decontaminate import find_test_items, test_suffixes as suffixes
+from costspark.llm.decontaminate import drop_contaminated, find_test_items, test_parts as parts
 from costspark.llm.licenses import align, find_licenses
 from costspark.llm.repeats import remove_repeats
 
@@ -62,7 +63,7 @@ def test_repeated_passages(spark):
     passages = [[pick.choice("abcdefgh") for _ in range(12)] for _ in range(6)]
     rows = [(i, " ".join(w for _ in range(pick.randint(0, 6)) for w in pick.choice(passages))) for i in range(60)]
     rows += [(100, None), (101, ""), (102, "a b"), (103, " ".join(passages[0] * 300))]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, N_WORDS string").drop("N_WORDS")
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, N_WORDS string")
     found = {r["doc_id"]: (r["n_words"], r["n_removed"], (r["text"] or "").split()) for r in remove_repeats(docs, 5).collect()}
     assert found == _plain_removal(rows, 5)
     assert remove_repeats(docs.where("doc_id < 0"), 5).count() == 0
@@ -92,11 +93,45 @@ def test_benchmark_matches(spark):
     items = spark.createDataFrame([("q1", "one two three four"), ("q2", "Seven, eight"), ("q3", None), ("q4", "")], "item_id string, text string")
     docs = spark.createDataFrame([(1, "x one TWO three. y seven eight"), (2, "one two x three four"), (3, None), (4, "zero one two three four five"), (4, "eight seven")],
                                  "doc_id long, text string")
-    found = find_test_items(docs, suffixes(items, 3), 3).collect()
+    found = find_test_items(docs, parts(items, 3), 3).collect()
     got = sorted((r["doc_id"], r["n_words"], r["n_hit"], tuple(sorted((m["item_id"], m["start"], m["words"]) for m in r["matches"]))) for r in found)
     assert got == [(1, 7, 5, (("q1", 1, 3), ("q2", 5, 2))), (2, 5, 0, ()), (3, 0, 0, ()), (4, 2, 0, ()), (4, 6, 4, (("q1", 1, 4),))]
-    with pytest.raises(ValueError):
-        suffixes(items, 3, max_bytes=5)
+
+
+def _plain_matches(text, items, window):
+    words = lambda t: regex.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", regex.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    own, hit, names = words(text), set(), set()
+    for name, item in items:
+        item = words(item)
+        for size in [min(window, len(item))] if item else []:
+            for i in range(len(item) - size + 1):
+                for j in range(len(own) - size + 1):
+                    if own[j:j + size] == item[i:i + size]:
+                        hit |= set(range(j, j + size))
+                        names.add(name)
+    return len(own), len(hit), names
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 60])
+def test_benchmark_in_parts(spark, part_bytes):
+    pick = random.Random(part_bytes)
+    texts = [" ".join(pick.choice("abcD") for _ in range(pick.randint(0, 25))) for _ in range(70)]
+    items = [(f"q{i % 12}", t) for i, t in enumerate(texts[:14])] + [("none", None), ("empty", ""), (None, "a b")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*texts[10:], None, ""])], "doc_id long, text string, MATCHES string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = {r["doc_id"]: r for r in find_test_items(docs, parts(benchmark, 5, part_bytes=part_bytes), 5).collect()}
+    for i, text in enumerate([*texts[10:], None, ""]):
+        assert (found[i]["n_words"], found[i]["n_hit"], {m["item_id"] for m in found[i]["matches"]}) == _plain_matches(text, [x for x in items if x[0]], 5)
+    nothing = benchmark.where("item_id = 'no such item'")
+    assert {(r["n_hit"], len(r["matches"])) for r in find_test_items(docs, parts(nothing)).collect()} == {(0, 0)}
+    assert drop_contaminated(docs, nothing).count() == docs.count()
+
+
+def test_many_notices_in_one_text(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License. " * 20_000)], "doc_id long, text string")
+    began = time.monotonic()
+    assert [x["license"] for x in find_licenses(docs).first()["licenses"]] == ["MIT"]
+    assert time.monotonic() - began < 60
 
 
 def test_notices(spark):
