@@ -1,116 +1,125 @@
 """Best-match confidence: the highest cosine between a text and any catalog text.
 
-Vectors are unit length and non-negative, so the cosine is a dot product.
-Every text ends in a location, so a term join would pair each request with a
-fifth of the catalog; instead the catalog's distinct vectors are broadcast in
-blocks whose size is checked before they leave the cluster, and each request
-partition multiplies its batch of vectors by a block in NumPy, keeping only the
-row maximum.  No pair rows are materialised and each block pass is one
-distributed map over the distinct request texts.  Catalogs larger than one
-block take several passes, combined by a per-text maximum.
+Vectors are unit length and non-negative, so the cosine is a dot product.  The
+catalog's distinct vectors are kept in blocks of neighbours: ordered by their
+heaviest terms, so that a block holds similar texts.  Each block is known by the
+largest weight of every term in it, which bounds the score of any vector there.
+A request is first compared with the two most promising blocks, and then only
+with blocks whose bound is above the score found so far.  Only the bounds, whose
+number is limited, reach the driver and every task; vectors and requests meet by
+shuffles, and a block that many requests ask for is searched in several tasks.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from math import ceil
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costspark.session import new_folder, storage_root, write_snapshot
-
-# Most stored (term, weight) pairs one broadcast block may hold.
-BLOCK_NNZ = 4_000_000
-# Catalog rows densified at once inside a task, and request rows multiplied at once.
-_CHUNK_ROWS = 2048
-_BATCH_ROWS = 1024
-
-
-def _catalog_block(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """CSR arrays (row pointers, indices, weights) of a bounded block of vectors."""
-    pdf = vectors.select(F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w")).toPandas()
-    lengths = np.array([len(x) for x in pdf["idx"]], dtype=np.int64)
-    indptr = np.concatenate([[0], np.cumsum(lengths)])
-    if len(pdf):
-        indices = np.concatenate([np.asarray(x, dtype=np.int32) for x in pdf["idx"]] + [np.empty(0, np.int32)])
-        data = np.concatenate([np.asarray(x, dtype=np.float64) for x in pdf["w"]] + [np.empty(0)])
-    else:
-        indices, data = np.empty(0, np.int32), np.empty(0)
-    return indptr, indices, data
-
-
-def _densify(indptr, indices, data, start, stop, width) -> np.ndarray:
-    out = np.zeros((stop - start, width))
-    lo, hi = indptr[start], indptr[stop]
-    rows = np.repeat(np.arange(stop - start), np.diff(indptr[start:stop + 1]))
-    out[rows, indices[lo:hi]] = data[lo:hi]
+from costspark.session import new_folder, write_snapshot
+
+BLOCK_ROWS = 512      # catalog vectors per block
+MOST_BLOCKS = 2048    # larger catalogs get larger blocks instead of more
+GROUP_ROWS = 20_000   # requests compared with a block in one task
+_CHUNK_ROWS = 1024    # vectors held in dense form at once
+_ROUNDING = 1e-12
+
+
+def _dense(indices: pa.Array, weights: pa.Array, width: int) -> np.ndarray:
+    out = np.zeros((len(indices), width))
+    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy(zero_copy_only=False))
+    out[rows, indices.flatten().to_numpy()] = weights.flatten().to_numpy()
     return out
 
 
-def _kernel(block_bc, width: int, key_col: str):
-    def run(batches):
-        indptr, indices, data = block_bc.value
-        n_cat = len(indptr) - 1
-        for pdf in batches:
-            best = np.zeros(len(pdf))
-            for lo in range(0, len(pdf), _BATCH_ROWS):
-                part = pdf.iloc[lo:lo + _BATCH_ROWS]
-                q = np.zeros((len(part), width))
-                for i, (idx, w) in enumerate(zip(part["idx"], part["w"])):
-                    if idx is not None and len(idx):
-                        q[i, np.asarray(idx, dtype=np.int64)] = np.asarray(w, dtype=np.float64)
-                sub = best[lo:lo + len(part)]
-                for s in range(0, n_cat, _CHUNK_ROWS):
-                    c = _densify(indptr, indices, data, s, min(s + _CHUNK_ROWS, n_cat), width)
-                    np.maximum(sub, (q @ c.T).max(axis=1), out=sub)
-            yield pd.DataFrame({key_col: pdf[key_col].values, "confidence": np.clip(best, 0.0, 1.0)})
-    return run
+def _by_weight(vec: Column) -> Column:
+    """The term numbers of a vector, heaviest first."""
+    return F.transform(F.array_sort(F.transform(vec, lambda e: F.struct((-e["weight"]).alias("w"), e["index"].alias("i")))),
+                       lambda e: e["i"])
+
+
+def _search(asked: DataFrame, catalog: DataFrame, width: int, group_rows: int) -> DataFrame:
+    """The best score of each request (``key``) within the blocks that it asks for."""
+    slices = asked.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias("slices"))
+    left = asked.join(slices, "block").withColumn("slice", F.pmod(F.xxhash64("key"), F.col("slices")).cast("int"))
+    right = catalog.join(slices, "block").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+
+    def compare(requests: pa.Table, entries: pa.Table) -> pa.Table:
+        best = np.zeros(len(requests))
+        for known in entries.select(["idx", "w"]).to_batches(_CHUNK_ROWS):
+            block = _dense(known.column(0), known.column(1), width).T
+            at = 0
+            for some in requests.select(["idx", "w"]).to_batches(_CHUNK_ROWS):
+                own = best[at:at + len(some)]
+                if len(some) and len(known):
+                    np.maximum(own, (_dense(some.column(0), some.column(1), width) @ block).max(axis=1), out=own)
+                at += len(some)
+        return pa.table({"key": requests["key"], "confidence": np.clip(best, 0.0, 1.0)})
+
+    names = ["key", "block", "slice", "idx", "w"]
+    return (left.select(names).groupBy("block", "slice").cogroup(right.select(names[1:]).groupBy("block", "slice"))
+            .applyInArrow(compare, f"key {asked.schema['key'].dataType.simpleString()}, confidence double"))
 
 
 def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str = "text",
-               block_nnz: int = BLOCK_NNZ) -> DataFrame:
+               block_rows: int = BLOCK_ROWS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``key_col`` and ``confidence`` per request vector: the best dot product with the catalog.
 
-    ``requests`` holds ``key_col`` and ``vec``; ``catalog`` holds ``vec``.  Both
-    should already be distinct.  Zero vectors and an empty catalog give 0.
+    ``requests`` holds ``key_col``, each key once, and ``vec``; ``catalog`` holds ``vec``.  Zero
+    vectors and an empty catalog give 0.  Exact but for rounding in the last digits.
     """
     spark = requests.sparkSession
-    # The size check and the block collection both read the catalog vectors;
-    # keep them for the length of this call so they are computed once.
-    cat = catalog.select("vec").filter(F.size("vec") > 0).persist()
-    stats = cat.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("vec")).alias("nnz")).first()
-    n_rows, nnz = int(stats["rows"] or 0), int(stats["nnz"] or 0)
-    # The kernel is CPU-bound per row.  Adaptive execution would merge the
-    # small distinct-text shuffle into a few partitions; an explicit count
-    # spreads the rows over every core (or every shuffle partition on a cluster).
-    parallel = max(2 * spark.sparkContext.defaultParallelism,
-                   int(spark.conf.get("spark.sql.shuffle.partitions")))
-    req = (requests.select(key_col, F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w"))
-           .repartition(parallel))
-    schema = f"`{key_col}` {requests.schema[key_col].dataType.simpleString()}, confidence double"
+    known = write_snapshot(catalog.select("vec").filter(F.size("vec") > 0).distinct(), new_folder(spark, "work/match_catalog"))
+    n_rows = known.count()
     if n_rows == 0:
-        cat.unpersist()
         return requests.select(key_col, F.lit(0.0).alias("confidence"))
-    n_blocks = max(1, -(-nnz // block_nnz))
-    if n_blocks > 1:
-        # Every block pass scans the requests again; cut their lineage into
-        # the checkpoint folder.
-        storage_root(spark)
-        req = req.checkpoint(eager=True)
-    parts = []
-    for b in range(n_blocks):
-        block = cat if n_blocks == 1 else cat.filter(
-            F.pmod(F.xxhash64(F.col("vec")), F.lit(n_blocks)) == b)
-        arrays = _catalog_block(block)
-        bc = spark.sparkContext.broadcast(arrays)
-        parts.append(req.mapInPandas(_kernel(bc, width, key_col), schema))
-    cat.unpersist()
-    if len(parts) == 1:
-        return parts[0]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy(key_col).agg(F.max("confidence").alias("confidence"))
+    n_blocks = min(MOST_BLOCKS, ceil(n_rows / block_rows))
+    known = write_snapshot(
+        known.withColumn("order", _by_weight(F.col("vec"))).repartitionByRange(n_blocks, "order")
+        .select(F.spark_partition_id().alias("block"), "order", F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w")),
+        new_folder(spark, "work/match_blocks"))
+
+    # At most MOST_BLOCKS rows of at most ``width`` weights, whatever the size of the catalog.
+    largest = known.select("block", F.explode(F.arrays_zip("idx", "w")).alias("e")).groupBy("block", "e.idx").agg(F.max("e.w").alias("w")).toPandas()
+    first = sorted((r["order"], r["block"]) for r in known.groupBy("block").agg(F.min("order").alias("order")).collect())
+    bounds = np.zeros((width, n_blocks))
+    bounds[largest["idx"], largest["block"]] = largest["w"]
+    shared = spark.sparkContext.broadcast((bounds, first))
+
+    def promising(batches):
+        """The block with the highest bound, and the one where the request itself would stand."""
+        bounds, first = shared.value
+        for batch in batches:
+            for part in (batch.slice(at, _CHUNK_ROWS) for at in range(0, len(batch), _CHUNK_ROWS)):
+                top = (_dense(part.column(1), part.column(2), width) @ bounds).argmax(axis=1).tolist()
+                home = [first[max(0, bisect_right(first, (order, n_blocks)) - 1)][1] for order in part.column(3).to_pylist()]
+                blocks = pa.array([list({a, b}) if order else [] for a, b, order in zip(top, home, part.column(3).to_pylist())], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], blocks], names=["key", "idx", "w", "blocks"])
+
+    def open_blocks(batches):
+        """All blocks that may hold a better match than the one found."""
+        bounds, _ = shared.value
+        for batch in batches:
+            for part in (batch.slice(at, _CHUNK_ROWS) for at in range(0, len(batch), _CHUNK_ROWS)):
+                best = np.minimum(part.column(3).to_numpy(), 1 - _ROUNDING)
+                above = (_dense(part.column(1), part.column(2), width) @ bounds > best[:, None] + _ROUNDING) & (best < 1 - 2 * _ROUNDING)[:, None]
+                blocks = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(above.sum(axis=1))], pa.int32()), pa.array(np.nonzero(above)[1], pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], blocks], names=["key", "idx", "w", "blocks"])
+
+    own = requests.select(
+        F.col(key_col).alias("key"), F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w"), _by_weight(F.col("vec")).alias("order"))
+    schema = f"key {own.schema['key'].dataType.simpleString()}, idx array<int>, w array<double>, blocks array<int>"
+    asked = write_snapshot(own.mapInArrow(promising, schema), new_folder(spark, "work/match_requests"))
+    each = asked.select("key", "idx", "w", F.explode("blocks").alias("block"))
+    found = write_snapshot(_search(each, known, width, group_rows).groupBy("key").agg(F.max("confidence").alias("confidence")), new_folder(spark, "work/match_found"))
+    more = asked.drop("blocks").join(found, "key").select("key", "idx", "w", "confidence").mapInArrow(open_blocks, schema)
+    more = write_snapshot(more.select("key", "idx", "w", F.explode("blocks").alias("block")), new_folder(spark, "work/match_requests"))
+    best = found.unionByName(_search(more, known, width, group_rows)).groupBy("key").agg(F.max("confidence").alias("confidence"))
+    return asked.select("key").join(best, "key", "left").select(F.col("key").alias(key_col), F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
 
 
 def approximate_best_match(requests: DataFrame, catalog: DataFrame, key_col: str = "text",

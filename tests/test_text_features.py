@@ -1,5 +1,6 @@
 """TF-IDF terms, vocabulary and confidence on a three-entry catalog."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,15 +57,26 @@ def test_confidence_cases(spark, description, location, expected):
     assert got == pytest.approx(expected, abs=1e-6)
 
 
-def test_blocked_and_single_block_plans_agree(spark):
-    index = ConfidenceIndex.fit(_catalog(spark))
-    req = spark.createDataFrame([("paint Nairobi",), ("bar steel Nairobi",), ("Wall paint Mombasa",)], "text string")
-    vecs = tfidf.text_vectors(req, index.vocab)
-    one = {r[0]: r[1] for r in similarity.best_match(vecs, index.vectors, index.vocab.size).collect()}
-    many = {r[0]: r[1] for r in similarity.best_match(vecs, index.vectors, index.vocab.size, block_nnz=2).collect()}
-    assert one.keys() == many.keys()
-    for k in one:
-        assert one[k] == pytest.approx(many[k], abs=1e-12)
+@pytest.mark.parametrize("block_rows,group_rows", [(1000, 1000), (7, 5), (1, 1)])
+def test_best_match_equals_a_full_scan(spark, block_rows, group_rows):
+    pick = np.random.default_rng(block_rows)
+
+    def vectors(n):
+        x = np.where(pick.random((n, 30)) < 0.15, pick.random((n, 30)), 0)
+        x[:, 0] = 0.3  # a term that all texts share, as locations do
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    catalog, requests = vectors(150), vectors(90)
+    requests[:10] = catalog[:10]
+    requests[11] = 0
+    rows = lambda x: [(f"t{i}", [(int(j), f"w{j}", float(v[j])) for j in np.flatnonzero(v)]) for i, v in enumerate(x)]
+    schema = "text string, vec array<struct<index int, term string, weight double>>"
+    cat = spark.createDataFrame(rows(catalog), schema)
+    found = similarity.best_match(spark.createDataFrame(rows(requests), schema), cat, 30, block_rows=block_rows, group_rows=group_rows)
+    found = {r["text"]: r["confidence"] for r in found.collect()}
+    assert found == pytest.approx({f"t{i}": score for i, score in enumerate((requests @ catalog.T).max(axis=1))}, abs=1e-11)
+    none = similarity.best_match(spark.createDataFrame(rows(requests), schema), cat.where("text = ''"), 30)
+    assert {r["confidence"] for r in none.collect()} == {0.0}
 
 
 def test_search_without_tolerance_is_exact(spark):
