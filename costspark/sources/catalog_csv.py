@@ -60,10 +60,17 @@ def write_catalog_csv(catalog: DataFrame, path: str, columns: list[str] | None =
     return path
 
 
-def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS) -> DataFrame:
-    """Read a headed catalog CSV, binding columns by header name in any case.
+# Headers of catalogs kept by hand.
+TITLE_HEADERS = {c.capitalize(): c for c in REQUIRED_COLUMNS}
 
-    Every field is read as text and cast by name; extra columns are dropped.
+
+def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS,
+                     renamed: dict[str, str] | None = None) -> DataFrame:
+    """Read a headed catalog CSV, binding columns by exact header name, case included.
+
+    ``renamed`` maps other headers to column names, as :data:`TITLE_HEADERS` does for
+    ``Description,Unit,Location,Rate``.  Every field is read as text and cast by name;
+    extra columns are dropped.
     Raises :class:`MissingColumnsError` when a required column is absent.
     """
     raw = (spark.read.options(**_CSV_OPTIONS)
@@ -72,7 +79,10 @@ def read_catalog_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS)
            .option("mode", "FAILFAST")
            .option("emptyValue", _EMPTY_MARK)
            .csv(path))
-    raw = raw.withColumnsRenamed({c: c.lower() for c in raw.columns if c.lower() in SNAPSHOT_COLUMNS})
+    # Spark compares names in any case, so columns are picked by their place in the header.
+    names = [(renamed or {}).get(c, c) for c in raw.columns]
+    placed = raw.toDF(*[f"_{i}" for i in range(len(names))])
+    raw = placed.select(*[F.col(f"_{names.index(c)}").alias(c) for c in SNAPSHOT_COLUMNS if c in names])
     missing = [c for c in required if c not in raw.columns]
     if missing:
         raise MissingColumnsError(f"catalog {path} lacks columns {missing}")

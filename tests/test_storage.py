@@ -9,7 +9,7 @@ import pytest
 from costspark.operators import catalog as C
 from costspark.plans.catalog import load_or_seed
 from costspark.session import fingerprint, read_if_complete
-from costspark.sources.catalog_csv import MissingColumnsError, read_catalog_csv, write_catalog_csv
+from costspark.sources.catalog_csv import MissingColumnsError, TITLE_HEADERS, read_catalog_csv, write_catalog_csv
 from costspark.sources.workbook import read_first_sheet, read_workbooks, write_workbooks, xlsx_bytes
 from costspark.streaming import catalog_changes
 
@@ -117,11 +117,14 @@ def test_change_stream_applies_files_in_change_order(spark):
     assert catalog_changes.run(spark, src + "/*", initial, state).first()["rate"] == 7.0
 
 
-def test_quoted_empty_numbers_are_null_and_headers_match_in_any_case(spark):
+def test_quoted_empty_numbers_are_null_and_headers_match_exactly(spark):
     path = os.path.join(tempfile.mkdtemp(), "own.csv")
     with open(path, "w", encoding="utf-8") as file:
         file.write('Description,Unit,Location,Rate\nPaint,"",Nairobi,""\nDoor,No.,Nairobi,5\n')
-    assert [tuple(r) for r in read_catalog_csv(spark, path).collect()] == [("Paint", "", "Nairobi", None), ("Door", "No.", "Nairobi", 5.0)]
+    found = read_catalog_csv(spark, path, renamed=TITLE_HEADERS).collect()
+    assert [tuple(r) for r in found] == [("Paint", "", "Nairobi", None), ("Door", "No.", "Nairobi", 5.0)]
+    with pytest.raises(MissingColumnsError):
+        read_catalog_csv(spark, path)
 
 
 def test_catalog_without_ids_is_numbered_in_file_order(spark):
