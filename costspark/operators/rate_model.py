@@ -58,16 +58,22 @@ class RateModel:
         return j.select("text", vec.alias("vec"),
                         array_to_vector(tfidf.dense_features(vec, self.vocab.size)).alias("features"))
 
+    def _predicted(self, texts: DataFrame, text_col: str) -> DataFrame:
+        if self.forest is None or self.vectors is None:
+            raise ValueError("the rate model is not fitted")
+        return self.forest.transform(self.features(texts, text_col)).select(
+            "text", "vec", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_rate"))
+
+    def predict_rates(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
+        """``text`` and ``predicted_rate`` (floored at 0) per distinct text."""
+        return self._predicted(texts, text_col).drop("vec")
+
     def predict_texts(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """``text``, ``predicted_rate`` (floored at 0) and ``confidence`` per distinct text.
 
         Raises ``ValueError`` when the model has not been fitted.
         """
-        if self.forest is None or self.vectors is None:
-            raise ValueError("the rate model is not fitted")
-        feats = self.features(texts, text_col)
-        pred = self.forest.transform(feats).select(
-            "text", "vec", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_rate"))
+        pred = self._predicted(texts, text_col)
         conf = similarity.best_match(pred.filter(F.size("vec") > 0).select("text", "vec"),
                                      self.vectors, max(self.vocab.size, 1))
         return (pred.join(conf, "text", "left")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from costspark.functions.numbers import nan_to_null
 from costspark.operators import catalog as C
+from costspark.operators.joins import only_requested, spread_join
 from costspark.operators.ordering import consecutive_rank
 from costspark.session import (
     RESULT_VERSION, fingerprint, new_folder, storage_root, store_result, stored_result, table, write_snapshot,
 )
 from costspark.sources.catalog_csv import (
-    MissingColumnsError, SNAPSHOT_COLUMNS, read_catalog_csv, write_catalog_csv,
+    MissingColumnsError, SNAPSHOT_COLUMNS, TITLE_HEADERS, read_catalog_csv, write_catalog_csv,
 )
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot(rejects, new_folder(spark, "quarantine/catalog_entries"))
 
 
-def _idempotent(spark: SparkSession, kind: str, inputs: list[DataFrame], build) -> DataFrame:
+def idempotent(spark: SparkSession, kind: str, inputs: list[DataFrame], build) -> DataFrame:
     """Write ``build()`` once per distinct input content; a rerun returns the stored result."""
     key = "-".join([RESULT_VERSION, *(fingerprint(df) for df in inputs)])
     folder = f"{storage_root(spark)}/{kind}/{key}"
@@ -89,7 +90,7 @@ def catalog_add_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         valid = cand.filter("valid").withColumn("rate", nan_to_null(F.col("rate")))
         return C.append_entries(entries, valid, "change_id")
 
-    return _idempotent(spark, "catalog/add_entries", [entries, changes, locations], build)
+    return idempotent(spark, "catalog/add_entries", [entries, changes, locations], build)
 
 
 def catalog_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def catalog_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
             new_folder(spark, "quarantine/catalog_changes"))
         return result
 
-    return _idempotent(spark, "catalog/edits", [entries, changes], build)
+    return idempotent(spark, "catalog/edits", [entries, changes], build)
 
 
 def catalog_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def regional_rate_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 def _numbered(catalog: DataFrame) -> DataFrame:
     """``catalog`` with an ``entry_id`` from 1 in file order, given once per content and stored."""
     placed = catalog.withColumn("_place", F.monotonically_increasing_id())
-    return _idempotent(catalog.sparkSession, "catalog/numbered", [catalog],
+    return idempotent(catalog.sparkSession, "catalog/numbered", [catalog],
                        lambda: consecutive_rank(placed, ["_place"], "entry_id").drop("_place"))
 
 
@@ -136,7 +137,7 @@ def load_or_seed(spark: SparkSession, catalog_path: str, items: DataFrame, locat
     """
     try:
         if fmt == "csv":
-            stored = read_catalog_csv(spark, catalog_path)
+            stored = read_catalog_csv(spark, catalog_path, renamed=TITLE_HEADERS)
         else:
             stored = spark.read.parquet(catalog_path)
             stored = stored.withColumnsRenamed({c: c.lower() for c in stored.columns if c.lower() in C.CATALOG_COLUMNS})
@@ -171,17 +172,18 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_lookups(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests with ``unit``: that of the lowest-id entry with exactly their description."""
-    first = C.first_entry_value(catalog.select("entry_id", "description", "unit"), ["description"], "unit")
-    j = requests.join(first, "description", "left")
+    asked = only_requested(catalog.select("entry_id", "description", "unit"), requests, ["description"])
+    j = spread_join(requests, C.first_entry_value(asked, ["description"], "unit"), "description")
     return j.withColumn("unit", F.when(F.col("_matched"), F.col("unit")).otherwise(F.lit("Units"))).drop("_matched")
 
 
 def rate_lookups(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests with ``historical_rate``: the lowest-id entry's rate for their exact pair."""
-    first = C.first_entry_value(C.clean_rates(catalog).select("entry_id", "description", "location", "rate"),
-                                ["description", "location"], "rate")
+    keys = ["description", "location"]
+    asked = only_requested(C.clean_rates(catalog).select("entry_id", *keys, "rate"), requests, keys)
+    first = C.first_entry_value(asked, keys, "rate")
     first = first.withColumnRenamed("rate", "historical_rate").drop("_matched")
-    return requests.join(first, ["description", "location"], "left")
+    return spread_join(requests, first, keys)
 
 
 def unit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

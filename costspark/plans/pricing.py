@@ -7,6 +7,8 @@ heavily; adaptive execution splits the hot texts in those joins.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from costspark.functions import labels as L
 from costspark.functions.numbers import is_plain_number, money_sum, nan_to_null, parse_plain_number
 from costspark.functions.text import feature_text
 from costspark.operators import budget as B
-from costspark.operators import model_store, rate_model
+from costspark.operators import model_store, rate_model, tfidf
 from costspark.plans.budget import fit_bills, write_fitted
 from costspark.plans.catalog import load_or_seed, rate_lookups, unit_lookups
 from costspark.session import new_folder, table, write_snapshot
 
+BACKTEST_CUTOFF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+
 QUANTITY_ERROR = "Error: quantity is not a number"
 LOCATION_ERROR = "Error: unknown location"
 
@@ -61,9 +65,9 @@ def quote(requests: DataFrame, catalog: DataFrame, locations: DataFrame,
     r = r.withColumn("error", error).withColumn("text", feature_text(F.col("description"), F.col("location")))
     ok_texts = r.filter(F.col("error").isNull()).select("text")
     preds = model.predict_texts(ok_texts)
+    # The lookups count their keys first, so they come before the costly predictions.
+    r = rate_lookups(unit_lookups(r, catalog), catalog)
     r = r.join(preds, "text", "left")
-    r = unit_lookups(r, catalog)
-    r = rate_lookups(r, catalog)
     ok = F.col("error").isNull()
     return r.select(
         "request_id",
@@ -172,3 +176,28 @@ def startup_load_and_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         [(catalog.count(), s["rows_used"], s["rows_excluded"], s["vocabulary_size"], reused)],
         "catalog_rows long, rows_used long, rows_excluded long, vocabulary_size long, model_reused boolean")
 
+
+
+def backtest(catalog: DataFrame, cutoff: dt.datetime, params: rate_model.ForestParams = rate_model.ForestParams()) -> DataFrame:
+    """Entries stored from ``cutoff`` on with the rates predicted by a model of the older ones.
+
+    Adds ``predicted_rate`` and ``baseline_rate``, the median of the older rates.  Both are null without
+    older entries.  The newer entries influence nothing in the fit.
+    """
+    usable = tfidf.training_rows(catalog)
+    older, newer = usable.filter(F.col("entered_at") < F.lit(cutoff)), usable.filter((F.col("entered_at") >= F.lit(cutoff)) & (F.col("rate") > 0))
+    baseline = older.agg(F.median("rate")).first()[0]
+    newer = newer.withColumn("baseline_rate", F.lit(baseline).cast("double"))
+    if baseline is None:
+        return newer.withColumn("predicted_rate", F.lit(None).cast("double"))
+    model, _ = model_store.fitted(older.drop("text"), params)
+    return newer.join(model.predict_rates(newer), "text", "left")
+
+
+def rate_model_backtest(spark: SparkSession, data_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Per location: the median error of the rate model, and of one median rate, on entries newer than it knows."""
+    found = backtest(_catalog(spark, data_dir), cutoff).select("entry_id", "location", "rate", "predicted_rate", "baseline_rate")
+    found = write_snapshot(found, new_folder(spark, "backtest"))
+    error = lambda c: F.median(F.abs(F.col(c) - F.col("rate")) / F.col("rate"))
+    return found.groupBy("location").agg(F.count(F.lit(1)).alias("test_rows"), error("predicted_rate").alias("model_error"),
+                                         error("baseline_rate").alias("baseline_error"))

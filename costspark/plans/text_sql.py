@@ -6,7 +6,7 @@ and a sum of products per pair of texts.
 """
 
 _WORD = r"[\p{L}\p{N}_]{2,}"
-_PLAIN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _terms(text: str) -> str:
@@ -91,7 +91,7 @@ SELECT l.bill_id, l.line_no, coalesce(l.description, 'nan') AS description, b.lo
        coalesce(l.description, 'nan') || ' ' || b.location AS text
 FROM bill_lines l JOIN bills b USING (bill_id) JOIN (SELECT DISTINCT location FROM locations) k
   ON b.location = k.location
-WHERE l.quantity IS NULL OR regexp_matches(trim(l.quantity), '{_PLAIN}')
+WHERE l.quantity IS NULL OR regexp_matches(trim(l.quantity), '{PLAIN_NUMBER}')
 """
 
 LOW_CONFIDENCE_LINES_SQL = "WITH " + _VOCAB + _vectors("cat", "SELECT text FROM tr") + _vectors("req", _LINE_TEXTS) + f""",
@@ -141,8 +141,8 @@ r AS (
 )
 SELECT c.bill_id, c.row_no,
   max(c.value) FILTER (WHERE c.position = r.dp) AS Description,
-  max(CASE WHEN c.position = r.rp AND regexp_matches(trim(c.value), '{_PLAIN}') THEN trim(c.value)::DOUBLE END) AS AI_Rate,
-  max(CASE WHEN c.position = r.tp AND regexp_matches(trim(c.value), '{_PLAIN}') THEN trim(c.value)::DOUBLE END) AS Total_Cost
+  max(CASE WHEN c.position = r.rp AND regexp_matches(trim(c.value), '{PLAIN_NUMBER}') THEN trim(c.value)::DOUBLE END) AS AI_Rate,
+  max(CASE WHEN c.position = r.tp AND regexp_matches(trim(c.value), '{PLAIN_NUMBER}') THEN trim(c.value)::DOUBLE END) AS Total_Cost
 FROM sheet_cells c JOIN r USING (bill_id)
 WHERE NOT (r.dp = r.rp OR r.dp = r.tp OR r.rp = r.tp)
 GROUP BY c.bill_id, c.row_no
@@ -151,8 +151,8 @@ GROUP BY c.bill_id, c.row_no
 BILL_LINE_COERCE_SQL = f"""
 SELECT bill_id, line_no, coalesce(description, 'nan') AS description_text,
        CASE WHEN quantity IS NULL THEN 0.0
-            WHEN regexp_matches(trim(quantity), '{_PLAIN}') THEN trim(quantity)::DOUBLE END AS quantity,
-       quantity IS NULL OR regexp_matches(trim(quantity), '{_PLAIN}') AS quantity_ok
+            WHEN regexp_matches(trim(quantity), '{PLAIN_NUMBER}') THEN trim(quantity)::DOUBLE END AS quantity,
+       quantity IS NULL OR regexp_matches(trim(quantity), '{PLAIN_NUMBER}') AS quantity_ok
 FROM bill_lines
 """
 

@@ -1,12 +1,14 @@
 """The rate model: range of predictions, save and reload, and pricing keeps every line."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from costspark.operators import rate_model
-from costspark.plans.pricing import price_lines, quote
+from costspark.plans.pricing import backtest, price_lines, quote
 
 CATALOG = "entry_id long, description string, unit string, location string, rate double"
 SMALL = rate_model.ForestParams(num_trees=8, max_depth=10)
@@ -129,3 +131,14 @@ def test_predicting_without_a_fitted_model_is_an_error(spark, model):
     unfitted = rate_model.RateModel(model.vocab, None, None, {})
     with pytest.raises(ValueError):
         unfitted.predict_texts(spark.createDataFrame([("Wall paint Nairobi",)], "text string"))
+
+
+def test_backtest_learns_from_older_entries_only(spark):
+    cutoff = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    old = _catalog(spark).withColumn("entered_at", F.lit(dt.datetime(2026, 1, 1)))
+    new = spark.createDataFrame([(900, "Wall paint", "No.", "Nairobi", 300.0), (901, "Concrete footing", "No.", "Nairobi", 12000.0), (902, "Wall paint", "No.", "nairobi", 600.0),
+                                 (903, "Wall paint", "No.", "Nairobi", 0.0), (904, None, "No.", "Nairobi", 5.0)], CATALOG).withColumn("entered_at", F.lit(dt.datetime(2026, 7, 1)))
+    found = {r["entry_id"]: r for r in backtest(old.unionByName(new), cutoff, SMALL).collect()}
+    assert set(found) == {900, 901, 902} and {r["baseline_rate"] for r in found.values()} == {2500.0}
+    assert abs(found[901]["predicted_rate"] - 12000) < abs(2500 - 12000)
+    assert {(r["predicted_rate"], r["baseline_rate"]) for r in backtest(new, cutoff, SMALL).collect()} == {(None, None)}
