@@ -18,7 +18,7 @@ from costspark.llm.frames import add_columns, documents, stored
 from costspark.llm.words import PLAIN_WORDS, split_words
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 PART_BYTES = 64 << 20  # test items that every task holds at a time
 
 

@@ -20,7 +20,7 @@ from costspark.llm.words import WHITE_SPACE_WORDS, mix, runs, split_words, text_
 
 REPEAT_WORDS = 50
 PHRASE_WORDS = 8
-BLOCK_BYTES = 8 << 20   # texts whose repeats are found together before anything is shuffled
+BLOCK_BYTES = 4 << 20   # texts whose repeats are found together before anything is shuffled
 PART_BYTES = 12 << 20   # about this much text stands behind each part of the groups
 GROUP_SUFFIXES = 500_000  # larger groups are split
 SAMPLE_BYTES = 32 << 20   # text in which frequent phrases are counted
@@ -141,7 +141,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
                 if len(spans[0]):
                     out.append((int(spans[0][0] % parts), None, None, np.array(spans, dtype=np.int64).tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                    [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
                     names=["part", "heads", "prints", "spans"])
 
     def judge(batches):
@@ -169,14 +169,14 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
             later = _later(mix(np.repeat(heads["phrase"], heads["n"]) ^ mix(prints)), doc)
             yield made(_spans(doc[later], np.repeat(heads["tag"], heads["n"])[later], (np.repeat(heads["begin"], heads["n"]) + within)[later], length))
 
-    return (rows.mapInArrow(releasing(split), "part long, heads binary, prints binary, spans binary")
-            .repartition(parts, "part").mapInArrow(releasing(judge), _SPANS))
+    return (rows.mapInArrow(releasing(split), "part int, heads binary, prints binary, spans binary")
+            .repartitionById(parts, "part").mapInArrow(releasing(judge), _SPANS))
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "text") -> DataFrame:
     """``docs`` without the words that a document with a smaller doc_id already holds.
 
-    Adds ``n_words`` and ``n_removed``.  Words are runs of anything but ASCII white space.  A removed
+    Adds ``n_words`` and ``n_removed``, in place of columns with these names in any case.  Words are runs of anything but ASCII white space.  A removed
     word takes the white space after it along.  Rows without doc_id keep their text; null stays null.
     """
     names = docs.columns
@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_WORDS, text: str = "tex
         return [kept, pa.array(n_words), pa.array(n_removed)]
 
     done = add_columns(joined.withColumn("_text", F.col(text)), f"{text} string, n_words long, n_removed long", cut)
-    return done.select(*[c for c in names if c not in ("n_words", "n_removed")], "n_words", "n_removed")
+    return done.select(*[c for c in names if c.lower() not in ("n_words", "n_removed")], "n_words", "n_removed")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,17 +46,23 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x9E3779B97F4A7C15 | 1
-_powers: dict[int, np.ndarray] = {}
+_KEPT_POWERS = 1 << 17  # more than a run of texts needs; those of a long text are made anew
+
+
+@lru_cache(2)
+def _first_powers(base: int) -> np.ndarray:
+    return _make_powers(base, _KEPT_POWERS)
+
+
+def _make_powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
 def _power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 16), base, dtype=np.uint64)
-        steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
-    return have[:n]
+    return _first_powers(base)[:n] if n <= _KEPT_POWERS else _make_powers(base, n)
 
 
 def _range_sums(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
