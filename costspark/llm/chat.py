@@ -87,11 +87,11 @@ def read_chats(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per conversation, digests of its turns and of the learned text, both read back from the formatted text."""
+    """Per conversation, its turns counted and digested as read back from the formatted text, and a digest of the learned text."""
     chats = format_chats(turns, template)
     lines = F.transform(read_chats(F.col("formatted"), template), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: template.unescape(s["text"])), "")
-    return (chats.select("conv_id", "n_turns", F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"), learned.alias("_learned"),
+    return (chats.select("conv_id", F.size(lines).cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"), learned.alias("_learned"),
                          F.length("formatted").cast("long").alias("formatted_chars"), "valid")
             .select("conv_id", "n_turns", "turns_sha256", F.length("_learned").cast("long").alias("loss_chars"),
                     F.sha2("_learned", 256).alias("loss_sha256"), "formatted_chars", "valid"))

@@ -1,5 +1,6 @@
 """Near duplicates and neighbours against brute force, models by held-out accuracy, chats by round trip."""
 
+import hashlib
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from costspark.llm.chat import format_chats, read_chats
+from costspark.llm.chat import chat_digests, format_chats, read_chats
 from costspark.llm.frames import documents
 from costspark.llm.language import document_languages
 from costspark.llm.near import drop_near_duplicates, near_duplicates
@@ -120,3 +121,9 @@ def test_chats_come_back_unchanged(spark):
     found = {r["conv_id"]: [(t["role"], t["text"]) for t in r["turns"]] for r in chats.select("conv_id", read_chats(F.col("formatted")).alias("turns")).collect()}
     assert found == {c: [(r[2], r[3] or "") for r in rows if r[0] == c] for c in range(6)}
     assert chats.where("not valid").count() == 0
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in chat_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect():
+        turns = found[r["conv_id"]]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (r["n_turns"], r["turns_sha256"]) == (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), sha(learned))
