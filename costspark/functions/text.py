@@ -32,6 +32,19 @@ def terms(text: Column) -> Column:
     return F.concat(w, pairs)
 
 
+def term_starts(ordered: str) -> Column:
+    """Where each run of equal terms begins in the column ``ordered``, an array of sorted terms."""
+    first = F.transform(ordered, lambda term, i: F.when((i == 0) | (term != F.get(ordered, i - 1)), i))
+    return F.filter(first, lambda i: i.isNotNull())
+
+
+def run_lengths(ordered: str, starts: str) -> Column:
+    """Each distinct term of ``ordered`` with its ``count``: the distance from its start to the next one."""
+    return F.transform(starts, lambda start, i: F.struct(
+        F.get(ordered, start).alias("term"),
+        (F.coalesce(F.get(starts, i + 1), F.size(ordered)) - start).cast("long").alias("count")))
+
+
 def first_line(text: Column) -> Column:
     """Text before the first newline, untrimmed; empty for null text."""
     return F.substring_index(F.coalesce(text, F.lit("")), "\n", 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from costspark.functions import labels as L
 from costspark.functions.numbers import is_plain_number
 from costspark.functions.text import feature_text as feature_text_expr
-from costspark.functions.text import MISSING_DESCRIPTION, terms
+from costspark.functions.text import MISSING_DESCRIPTION, run_lengths, term_starts, terms
 from costspark.operators import similarity, tfidf
 from costspark.session import table
 
@@ -62,12 +62,13 @@ def feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms of each request's feature text with their counts, counted within the row."""
-    req = _request_texts(spark, data_dir).select("request_id", terms(F.col("text")).alias("t"))
-    counted = req.select("request_id", F.explode(F.transform(
-        F.array_distinct("t"),
-        lambda x: F.struct(x.alias("term"), F.size(F.filter("t", lambda y: y == x)).cast("long").alias("count"))
-    )).alias("e"))
-    return counted.select("request_id", "e.term", "e.count")
+    return count_terms(_request_texts(spark, data_dir), "request_id")
+
+
+def count_terms(texts: DataFrame, key: str) -> DataFrame:
+    """Per row of ``texts``, each term of its ``text`` with its count; the work grows in step with the text."""
+    ordered = texts.select(key, F.sort_array(terms(F.col("text"))).alias("t")).withColumn("starts", term_starts("t"))
+    return ordered.select(key, F.explode(run_lengths("t", "starts")).alias("e")).select(key, "e.term", "e.count")
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """TF-IDF terms, vocabulary and confidence on a three-entry catalog."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from costspark.functions.text import feature_text, terms
 from costspark.operators import similarity, tfidf
-from costspark.plans.text import ConfidenceIndex
+from costspark.plans.text import ConfidenceIndex, count_terms
 
 CATALOG = "entry_id long, description string, unit string, location string, rate double"
 
@@ -24,6 +26,18 @@ def test_terms_keep_superscripts_and_drop_short_words(spark):
     assert df.select(terms(F.col("t"))).first()[0] == ["5mm²", "cable", "5mm² cable"]
 
 
+def test_terms_of_very_long_texts_are_counted(spark):
+    texts = {1: "ab cd AB ab cd", 2: "", 3: "x", 4: " ".join(f"w{i % 700}" for i in range(30_000))}
+    df = spark.createDataFrame(list(texts.items()), "id long, text string")
+    found = {i: {} for i in texts}
+    for r in count_terms(df, "id").collect():
+        assert r["term"] not in found[r["id"]]
+        found[r["id"]][r["term"]] = r["count"]
+    for i, text in texts.items():
+        words = [w for w in text.lower().split() if len(w) > 1]
+        assert found[i] == Counter(words + [f"{a} {b}" for a, b in zip(words, words[1:])])
+
+
 def test_feature_text_null_description_and_location(spark):
     df = spark.createDataFrame([(None, "Nairobi"), ("Paint", None)], "d string, l string")
     assert [r[0] for r in df.select(feature_text(F.col("d"), F.col("l"))).collect()] == ["nan Nairobi", None]
