@@ -3,9 +3,9 @@
 There is no spreadsheet library here, so a small reader and writer handle
 plain cell values in the Office Open XML layout: shared and inline strings,
 numbers, booleans, cached formula values and skipped cells.  Styles and
-formulas are not evaluated.  Each file is parsed or written inside one task,
-in Arrow batches; a file that cannot be read gives an error row instead of
-failing the job.
+formulas are not evaluated.  Each file is read and written inside one task, row
+by row, so a task never holds all cells of a sheet; a file that cannot be read
+gives an error row instead of failing the job.
 
 Files are written by the executors to the file system that the output folder
 names, so the folder must lie in a store that all of them share.
@@ -18,16 +18,21 @@ import math
 import re
 import uuid
 import zipfile
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows a worksheet can hold, header included.
 SHEET_ROW_LIMIT = 1_048_576
+CHUNK_CELLS = 50_000  # cells of a file that a task holds at a time
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -77,14 +82,11 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_text(str(value))}</t></is></c>'
 
 
-def xlsx_bytes(sheet: str, header: list[str], rows) -> bytes:
-    """A one-sheet workbook: the header row, then ``rows`` (lists of values; None is empty)."""
-    body = []
-    for r, values in enumerate([header, *rows], start=1):
-        cells = "".join(_cell(f"{column_letters(c)}{r}", v) for c, v in enumerate(values))
-        body.append(f'<row r="{r}">{cells}</row>')
-    sheet_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                 f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(body)}</sheetData></worksheet>')
+def write_xlsx(file, sheet: str, header: list[str], rows: Iterable) -> int:
+    """Write a one-sheet workbook to an open binary file: the header row, then ``rows``, one at a time.
+
+    Rows are lists of values; None is an empty cell.  Returns how many rows there were.
+    """
     parts = {
         "[Content_Types].xml": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -112,12 +114,24 @@ def xlsx_bytes(sheet: str, header: list[str], rows) -> bytes:
             '<Relationship Id="rId1" '
             'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
             'Target="worksheets/sheet1.xml"/></Relationships>'),
-        "xl/worksheets/sheet1.xml": sheet_xml,
     }
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as z:
         for name, text in parts.items():
             z.writestr(name, text)
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as out:
+            out.write(('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                       f'<worksheet xmlns="{_NS["m"]}"><sheetData>').encode())
+            for r, values in enumerate(chain([header], rows), start=1):
+                cells = "".join(_cell(f"{column_letters(c)}{r}", v) for c, v in enumerate(values))
+                out.write(f'<row r="{r}">{cells}</row>'.encode())
+            out.write(b"</sheetData></worksheet>")
+    return r - 1
+
+
+def xlsx_bytes(sheet: str, header: list[str], rows: Iterable) -> bytes:
+    """A one-sheet workbook as :func:`write_xlsx` writes it."""
+    buf = io.BytesIO()
+    write_xlsx(buf, sheet, header, rows)
     return buf.getvalue()
 
 
@@ -140,8 +154,25 @@ def _cell_value(c, shared: list[str]) -> str | None:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), v.text) if t == "str" else v.text
 
 
-def read_first_sheet(content: bytes) -> tuple[dict[int, str], list[tuple[int, dict[int, str]]]]:
-    """Header cells and data rows of the first sheet: ({position: text}, [(row_no, {position: text})])."""
+def _elements(file, tag: str) -> Iterator[ET.Element]:
+    """The elements ``tag`` of an XML file as they are read; each is let go before the next one."""
+    parents = []
+    for event, node in ET.iterparse(file, events=("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == f"{{{_NS['m']}}}{tag}":
+            yield node
+            if parents:
+                parents[-1].clear()
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """The rows of the first sheet as they are read: (row number, {position: text}).
+
+    Only the texts that the workbook shares between cells are held throughout.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         first = wb.find("m:sheets/m:sheet", _NS)
@@ -151,38 +182,48 @@ def read_first_sheet(content: bytes) -> tuple[dict[int, str], list[tuple[int, di
         path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in sst.findall("m:si", _NS):
-                shared.append("".join(x.text or "" for x in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = ET.fromstring(z.read(path))
-    rows = []
-    for i, row in enumerate(sheet.iter(f"{{{_NS['m']}}}row")):
-        number = int(row.get("r") or i + 1)
-        cells = {}
-        for j, c in enumerate(row.findall("m:c", _NS)):
-            pos = column_index(c.get("r")) if c.get("r") else j
-            cells[pos] = _cell_value(c, shared)
-        rows.append((number, cells))
-    if not rows:
-        return {}, []
-    header_no, header = rows[0]
-    return header, [(n - header_no, cells) for n, cells in rows[1:]]
-
-
-def _scan_files(batches):
+            with z.open("xl/sharedStrings.xml") as file:
+                shared = ["".join(x.text or "" for x in si.iter(f"{{{_NS['m']}}}t")) for si in _elements(file, "si")]
+        with z.open(path) as file:
+            for i, row in enumerate(_elements(file, "row")):
+                cells = {}
+                for j, c in enumerate(row.findall("m:c", _NS)):
+                    cells[column_index(c.get("r")) if c.get("r") else j] = _cell_value(c, shared)
+                yield int(row.get("r") or i + 1), cells
+
+
+def read_first_sheet(content: bytes) -> tuple[dict[int, str], list[tuple[int, dict[int, str]]]]:
+    """Header cells and data rows of the first sheet: ({position: text}, [(row_no, {position: text})])."""
+    rows = sheet_rows(content)
+    header_no, header = next(rows, (0, {}))
+    return header, [(n - header_no, cells) for n, cells in rows]
+
+
+def _file_cells(path: str, content: bytes) -> Iterator[tuple]:
+    rows = sheet_rows(content)
+    header_no, header = next(rows, (0, {}))
+    for number, cells in rows:
+        for p in sorted(header):
+            yield path, number - header_no, p, header[p], cells.get(p) or None, None
+
+
+def _scan_files(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The cells of each file, some thousands at a time."""
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                header, rows = read_first_sheet(bytes(content))
-                positions = sorted(header)
-                for row_no, cells in rows:
-                    for p in positions:
-                        v = cells.get(p)
-                        out.append((path, row_no, p, header[p], v if v not in ("", None) else None, None))
+                cells = _file_cells(path, content)
+                some = list(islice(cells, CHUNK_CELLS))
+                if len(some) == CHUNK_CELLS:
+                    # No cell of a file counts before all of it has proved readable.
+                    deque(cells, maxlen=0)
+                    cells = _file_cells(path, content)
+                    some = list(islice(cells, CHUNK_CELLS))
             except Exception as exc:
-                out.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["source_file", "row_no", "position", "header", "value", "error"])
+                cells, some = iter(()), [(path, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            while some:
+                yield pd.DataFrame(some, columns=["source_file", "row_no", "position", "header", "value", "error"])
+                some = list(islice(cells, CHUNK_CELLS))
 
 
 def read_workbooks(spark: SparkSession, folder: str, name_pattern: str = r"bq_(\d+)\.xlsx$") -> DataFrame:
@@ -202,6 +243,8 @@ def read_workbooks(spark: SparkSession, folder: str, name_pattern: str = r"bq_(\
 
 
 MANIFEST_SCHEMA = "bill_id long, path string, sheet string, rows long, error string"
+MANIFEST_NAMES = ["bill_id", "path", "sheet", "rows", "error"]
+MANIFEST_TYPES = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
 
 
 def local_path(path: str) -> str:
@@ -219,7 +262,7 @@ def write_workbooks(lines: DataFrame, folder: str, sheet: str, run_time: str,
     bill that cannot be written gets ``error`` set and ``rows`` 0; the other bills are
     still written.  Files are written under a temporary name and renamed, so a file
     with its final name is whole and a retried task keeps it.  The manifest is lazy:
-    materialise it once.  One bill is one file, so one task handles its rows.  Bills
+    materialise it once.  One bill is one file, which one task writes row by row.  Bills
     with more rows than a sheet holds are stored as one Parquet table instead, at
     ``folder`` with ``-oversized`` after it, before any rows are grouped.
     """
@@ -232,29 +275,37 @@ def write_workbooks(lines: DataFrame, folder: str, sheet: str, run_time: str,
         lines.join(too_big, bill_col, "left_semi").select(columns).write.parquet(oversized)
     folder = local_path(folder)
 
-    def write_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        bill = pdf[bill_col].iloc[0]
+    at = columns.index(bill_col)
+
+    def plain(value):
+        if value is None or (isinstance(value, float) and math.isnan(value)):
+            return None
+        return value.isoformat() if hasattr(value, "isoformat") else value
+
+    def write_one(bill: int, rows: Iterator[list]) -> tuple:
         path = f"{folder}/bq_{bill}_{run_time}.xlsx"
         try:
-            pdf = pdf.sort_values(order_col, kind="stable")
-            rows = [[None if (v is None or (isinstance(v, float) and math.isnan(v))) else
-                     (v.item() if hasattr(v, "item") else (v.isoformat() if hasattr(v, "isoformat") else v))
-                     for v in rec] for rec in pdf[columns].astype(object).itertuples(index=False, name=None)]
-            data = xlsx_bytes(sheet, columns, rows)
             store, place = fs.FileSystem.from_uri(path)
-            if store.get_file_info(place).type == fs.FileType.NotFound:
-                store.create_dir(place.rpartition("/")[0])
-                partial = f"{place}.{uuid.uuid4().hex}.partial"
-                with store.open_output_stream(partial) as fh:
-                    fh.write(data)
-                store.move(partial, place)
-            return pd.DataFrame([(int(bill), path, sheet, len(rows), None)],
-                                columns=["bill_id", "path", "sheet", "rows", "error"])
+            if store.get_file_info(place).type != fs.FileType.NotFound:
+                return bill, path, sheet, sum(1 for _ in rows), None
+            store.create_dir(place.rpartition("/")[0])
+            partial = f"{place}.{uuid.uuid4().hex}.partial"
+            with store.open_output_stream(partial) as fh:
+                n = write_xlsx(fh, sheet, columns, rows)
+            store.move(partial, place)
+            return bill, path, sheet, n, None
         except Exception as exc:
-            return pd.DataFrame([(int(bill), path, sheet, 0, f"{type(exc).__name__}: {exc}")],
-                                columns=["bill_id", "path", "sheet", "rows", "error"])
+            return bill, path, sheet, 0, f"{type(exc).__name__}: {exc}"
+
+    def write_all(batches):
+        """The rows come bill by bill, each in order."""
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for bill, own in groupby(rows, key=lambda row: row[at]):
+            done = write_one(int(bill), ([plain(v) for v in row] for row in own))
+            yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(done, MANIFEST_TYPES)], names=MANIFEST_NAMES)
 
-    written = fits.groupBy(bill_col).applyInPandas(write_one, MANIFEST_SCHEMA)
+    ordered = fits.select(columns).repartition(bill_col).sortWithinPartitions(bill_col, F.col(order_col).asc_nulls_last())
+    written = ordered.mapInArrow(write_all, MANIFEST_SCHEMA)
     refused = too_big.select(F.col(bill_col).cast("long").alias("bill_id"), F.lit(None).cast("string").alias("path"),
                              F.lit(sheet).alias("sheet"), F.lit(0).cast("long").alias("rows"),
                              F.lit(f"bill has more rows than a sheet holds; its lines are in {oversized}").alias("error"))
