@@ -103,7 +103,7 @@ def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
 
 # Part of the key of stored job results: change it whenever a stored job's rules
 # change, so results stored by earlier code are not returned.
-RESULT_VERSION = "v2"
+RESULT_VERSION = "v3"
 
 
 def stored_result(spark: SparkSession, folder: str) -> DataFrame | None:

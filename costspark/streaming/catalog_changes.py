@@ -1,16 +1,13 @@
 """Catalog changes applied as they arrive, with exactly-once progress.
 
-Changes are read as a file stream.  Each micro-batch is applied in
-``change_id`` order to the latest committed catalog snapshot and written as a
-new snapshot; a commit record, written last, names the batch's snapshot and
-the next insert number.  A replayed batch whose commit exists is skipped, and
-a batch stopped before its commit is redone from the previous snapshot, so a
-restart neither loses nor repeats a change.  Rejected changes are kept per
-batch with their reason.
-
-Each batch rewrites the catalog snapshot, which is simple and safe for a
-catalog of moderate size; a table format with merge support would write only
-the changed files.
+The stored catalog is the initial one and a log of changed entries.  Changes are
+read as a file stream.  Each micro-batch looks up the entries that it touches,
+applies its changes in ``change_id`` order and adds the entries that changed to
+the log, deleted ones with a mark; entries that it doesn't touch are never
+written.  A commit record, written last, names the next insert number.  A
+replayed batch whose commit exists is skipped, and one stopped before its commit
+is redone on what earlier batches left, so a restart neither loses nor repeats a
+change.  Rejected changes are kept per batch with their reason.
 """
 
 from __future__ import annotations
@@ -21,12 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costspark.operators import catalog as C
+from costspark.operators.joins import only_requested
 from costspark.session import read_if_complete
 
 CHANGE_SCHEMA = ("change_id long, op string, entry_id long, description string, unit string, "
                  "location string, rate double, changed_at timestamp, editor string")
 
 
+VALUES = [c for c in C.CATALOG_COLUMNS if c != "entry_id"]
+LOG_SCHEMA = "entry_id long, description string, unit string, location string, rate double, deleted boolean, batch_id long"
+
+
 def _latest_commit(spark: SparkSession, state: str):
     commits = read_if_complete(spark, f"{state}/commits")
     if commits is None:
@@ -34,22 +36,38 @@ def _latest_commit(spark: SparkSession, state: str):
     return commits.orderBy(F.desc("batch_id")).first()
 
 
+def current_catalog(spark: SparkSession, state: str, initial: DataFrame, before: int, asked: DataFrame | None = None) -> DataFrame:
+    """The catalog as the batches ``before`` this number left it, or only its entries with an id in ``asked``."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state}/changed") if before else spark.createDataFrame([], LOG_SCHEMA)
+    log = log.filter(F.col("batch_id") < before)
+    if asked is not None:
+        initial, log = (only_requested(df, asked, ["entry_id"]).join(asked, "entry_id", "left_semi") for df in (initial, log))
+    last = log.groupBy("entry_id").agg(F.max_by(F.struct(*VALUES, "deleted"), "batch_id").alias("_last"))
+    kept = initial.join(last, "entry_id", "left_anti")
+    return kept.unionByName(last.filter(~F.col("_last.deleted")).select("entry_id", *[f"_last.{c}" for c in VALUES]))
+
+
 def _apply_batch(spark: SparkSession, state: str, initial: DataFrame, initial_max: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         done = read_if_complete(spark, f"{state}/commits/batch_id={batch_id}")
         if done is not None:
             return
         last = _latest_commit(spark, state)
-        if last is None:
-            current, base = initial, initial_max
-        else:
-            current, base = spark.read.parquet(last["snapshot"]), last["next_insert"]
-        result, rejects, next_base = C.apply_in_order(current, batch, base)
-        snapshot = f"{state}/snapshots/batch_id={batch_id}"
-        result.write.mode("overwrite").parquet(snapshot)
+        before, base = (0, initial_max) if last is None else (last["batch_id"] + 1, last["next_insert"])
+        batch = batch.persist()
+        asked = batch.filter(F.col("entry_id").isNotNull()).select("entry_id").distinct()
+        touched = current_catalog(spark, state, initial, before, asked).persist()
+        result, rejects, next_base = C.apply_in_order(touched, batch, base)
+        same = touched.withColumn("_same", F.struct(*VALUES))
+        changed = (result.withColumn("deleted", F.lit(False)).join(same.select("entry_id", "_same"), "entry_id", "left")
+                   .filter(F.col("_same").isNull() | ~F.col("_same").eqNullSafe(F.struct(*VALUES))).drop("_same"))
+        deleted = touched.join(result.select("entry_id"), "entry_id", "left_anti").withColumn("deleted", F.lit(True))
+        changed.unionByName(deleted).write.mode("overwrite").parquet(f"{state}/changed/batch_id={batch_id}")
         rejects.select("change_id", "op", "entry_id", "reason").write.mode("overwrite").parquet(
             f"{state}/rejects/batch_id={batch_id}")
-        record = spark.createDataFrame([(snapshot, int(next_base))], "snapshot string, next_insert long")
+        touched.unpersist()
+        batch.unpersist()
+        record = spark.createDataFrame([(int(next_base),)], "next_insert long")
         record.write.mode("overwrite").parquet(f"{state}/commits/batch_id={batch_id}")
     return run
 
@@ -59,7 +77,7 @@ def run(spark: SparkSession, changes_dir: str, initial: DataFrame, state: str,
     """Apply every change file available under ``changes_dir`` and return the final catalog.
 
     All files that are there go into one batch by default, so that changes are applied in
-    ``change_id`` order whatever files they came in.  ``state`` is a folder of this stream's snapshots, commits and checkpoint;
+    ``change_id`` order whatever files they came in.  ``state`` is a folder of this stream's log, commits and checkpoint;
     rerunning with the same folder resumes where the last run stopped.
     """
     initial = C.clean_rates(initial).select(*C.CATALOG_COLUMNS)
@@ -75,4 +93,4 @@ def run(spark: SparkSession, changes_dir: str, initial: DataFrame, state: str,
              .start())
     query.awaitTermination()
     last = _latest_commit(spark, state)
-    return initial if last is None else spark.read.parquet(last["snapshot"])
+    return initial if last is None else current_catalog(spark, state, initial, last["batch_id"] + 1)

@@ -1,16 +1,21 @@
 """Round trips of catalog CSV snapshots and bill workbooks, and stream restarts."""
 
 import datetime as dt
+import io
 import os
 import tempfile
+import tracemalloc
+import zipfile
+from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from costspark.operators import catalog as C
 from costspark.plans.catalog import load_or_seed
 from costspark.session import fingerprint, read_if_complete
 from costspark.sources.catalog_csv import MissingColumnsError, TITLE_HEADERS, read_catalog_csv, write_catalog_csv
-from costspark.sources.workbook import read_first_sheet, read_workbooks, write_workbooks, xlsx_bytes
+from costspark.sources.workbook import read_first_sheet, read_workbooks, sheet_rows, write_workbooks, write_xlsx, xlsx_bytes
 from costspark.streaming import catalog_changes
 
 SNAP = ("entry_id long, description string, unit string, location string, rate double, source string, "
@@ -62,6 +67,39 @@ def test_xlsx_text_is_unchanged():
     assert [cells[0] for _, cells in data] == texts
 
 
+def _peak(work) -> int:
+    tracemalloc.start()
+    work()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_long_sheets_are_written_and_read_row_by_row():
+    def write(n):
+        with tempfile.TemporaryFile() as file:
+            assert write_xlsx(file, "S", ["no", "text"], ([i, f"line {i}"] for i in range(n))) == n
+
+    assert _peak(lambda: write(60_000)) < 1.2 * _peak(lambda: write(6_000))
+    short, long = (xlsx_bytes("S", ["no", "text"], ([i, f"line {i}"] for i in range(n))) for n in (6_000, 60_000))
+    assert _peak(lambda: deque(sheet_rows(long), maxlen=0)) < 1.2 * _peak(lambda: deque(sheet_rows(short), maxlen=0)) + 100_000
+
+
+def test_a_sheet_that_breaks_off_gives_only_an_error(spark):
+    folder = tempfile.mkdtemp()
+    whole = xlsx_bytes("S", ["no", "text"], ([i, f"line {i}"] for i in range(40_000)))
+    broken = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as old, zipfile.ZipFile(broken, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():  # the last rows of the sheet are cut off
+            new.writestr(name, old.read(name)[:-200] if "sheet1" in name else old.read(name))
+    for name, content in (("bq_1.xlsx", whole), ("bq_2.xlsx", broken.getvalue())):
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(content)
+    cells = read_workbooks(spark, folder)
+    assert cells.where("bill_id = 1").agg(F.count("*"), F.count_distinct("row_no", "position"), F.max("row_no")).first()[:] == (80_000, 80_000, 40_000)
+    assert [(r["bill_id"], r["value"]) for r in cells.where("error is not null or bill_id = 2").collect()] == [(None, None)]
+
+
 def test_bills_longer_than_a_sheet_are_stored_as_a_table(spark):
     lines = spark.createDataFrame([(7, 1, "Door"), (7, 2, "Paint"), (8, 1, "Tile")], "bill_id long, line_no long, description string")
     folder = os.path.join(tempfile.mkdtemp(), "files")
@@ -106,6 +144,8 @@ def test_change_stream_restart_loses_and_repeats_nothing(spark):
     rows = sorted(tuple(r) for r in final.collect())
     assert rows == [(2, "B", "kg", "Nairobi", 2.0), (3, "C", "kg", "Kisumu", 3.0), (4, "D", "kg", "Kisumu", 4.0)]
     assert sorted(tuple(r) for r in again.collect()) == rows
+    log = spark.read.parquet(os.path.join(state, "changed"))
+    assert sorted((r["batch_id"], r["entry_id"], r["deleted"]) for r in log.collect()) == [(0, 1, False), (0, 3, False), (1, 1, True), (1, 4, False)]
 
 
 def test_change_stream_applies_files_in_change_order(spark):
