@@ -7,20 +7,23 @@ text and any training text (see :mod:`costspark.operators.similarity`).
 
 A fitted model is stored as one folder: the forest, the vocabulary, the
 distinct training vectors and the fit statistics.  Reloading it gives the
-same predictions and confidences.
+same predictions and confidences.  The texts that it has scored lie beside it.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costspark.operators import similarity, tfidf
+from costspark.session import new_folder, store_result, stored_results, write_snapshot
 
 # Forest settings: 100 trees on bootstrap samples, all features tried at each
 # split, depth as deep as the engine allows, fixed seed.
@@ -48,6 +51,7 @@ class RateModel:
     forest: RandomForestRegressionModel
     vectors: DataFrame
     stats: dict
+    folder: str | None = None  # where the model is stored, with the texts that it has scored
 
     def features(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """Distinct texts of ``texts`` with a ``features`` vector (zero when no term is known)."""
@@ -55,8 +59,10 @@ class RateModel:
         vecs = tfidf.text_vectors(d, self.vocab)
         j = d.join(vecs, "text", "left")
         vec = F.coalesce(F.col("vec"), F.array().cast(vecs.schema["vec"].dataType))
-        return j.select("text", vec.alias("vec"),
-                        array_to_vector(tfidf.dense_features(vec, self.vocab.size)).alias("features"))
+        j = j.select("text", vec.alias("vec"), array_to_vector(tfidf.dense_features(vec, self.vocab.size)).alias("dense"))
+        # A text has few of the terms; the assembler keeps only those.
+        sized = VectorSizeHint(inputCol="dense", size=max(self.vocab.size, 1), handleInvalid="optimistic").transform(j)
+        return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("dense")
 
     def _predicted(self, texts: DataFrame, text_col: str) -> DataFrame:
         if self.forest is None or self.vectors is None:
@@ -71,8 +77,25 @@ class RateModel:
     def predict_texts(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """``text``, ``predicted_rate`` (floored at 0) and ``confidence`` per distinct text.
 
+        A stored model keeps what it has scored, so each text is scored once in its life.
         Raises ``ValueError`` when the model has not been fitted.
         """
+        if self.folder is None:
+            return self._scored(texts, text_col)
+        spark = texts.sparkSession
+        asked = write_snapshot(texts.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).distinct(),
+                               new_folder(spark, "work/asked_texts"))
+        known = stored_results(spark, f"{self.folder}/scored")
+        unseen = asked if known is None else asked.join(known, "text", "left_anti")
+        if not unseen.isEmpty():
+            store_result(self._scored(unseen, "text"), f"{self.folder}/scored/{uuid.uuid4().hex}")
+            known = stored_results(spark, f"{self.folder}/scored")
+        if known is None:
+            return spark.createDataFrame([], "text string, predicted_rate double, confidence double")
+        # Two jobs at once may have scored the same text.
+        return known.join(asked, "text", "left_semi").dropDuplicates(["text"])
+
+    def _scored(self, texts: DataFrame, text_col: str) -> DataFrame:
         pred = self._predicted(texts, text_col)
         conf = similarity.best_match(pred.filter(F.size("vec") > 0).select("text", "vec"),
                                      self.vectors, max(self.vocab.size, 1))
@@ -95,7 +118,7 @@ class RateModel:
                                  tuple(r["doc_freq"] for r in rows), tuple(r["idf"] for r in rows),
                                  stats["n_texts"])
         forest = RandomForestRegressionModel.load(f"{path}/forest")
-        return cls(vocab, forest, spark.read.parquet(f"{path}/vectors"), stats)
+        return cls(vocab, forest, spark.read.parquet(f"{path}/vectors"), stats, path)
 
 
 def fit(catalog: DataFrame, params: ForestParams = ForestParams(),

@@ -54,6 +54,17 @@ def test_saved_model_reloads_to_the_same_predictions(spark, model):
     a = {r["text"]: (r["predicted_rate"], r["confidence"]) for r in model.predict_texts(texts).collect()}
     b = {r["text"]: (r["predicted_rate"], r["confidence"]) for r in again.predict_texts(texts).collect()}
     assert a == b
+    # Texts that a stored model has scored need no forest any more.
+    again.predict_texts(texts.unionByName(texts)).collect()
+    again.forest = None
+    assert {r["text"]: (r["predicted_rate"], r["confidence"]) for r in again.predict_texts(texts).collect()} == a
+    with pytest.raises(ValueError):
+        again.predict_texts(spark.createDataFrame([("Sand Nairobi",)], "text string"))
+
+
+def test_features_hold_only_the_terms_of_a_text(spark, model):
+    row = model.features(spark.createDataFrame([("Steel bar Mombasa",), ("zz",)], "text string")).orderBy("text").collect()
+    assert [len(r["features"].indices) for r in row] == [5, 0] and row[0]["features"].size == model.vocab.size
 
 
 def test_pricing_keeps_every_line_once(spark, model):
