@@ -93,7 +93,7 @@ def score_quality(docs: DataFrame, evidence: Logistic, host: Column, path: Colum
     """``docs`` with ``evidence``, ``path_quality`` and ``quality``, each from 0 to 1.
 
     ``quality`` is the evidence with its odds moved by those of the document's path against the mean
-    of all documents.  A document never counts towards its own path.  A null host or path is a host or
+    of all documents.  A document never counts towards its own path or host.  A null host or path is a host or
     path of its own.  A text without words gets evidence 0.
     """
 
@@ -109,10 +109,12 @@ def score_quality(docs: DataFrame, evidence: Logistic, host: Column, path: Colum
     hosts = paths.groupBy("_host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "square")])
     everything = paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5
     hosts = _shrunk(hosts, F.lit(everything), "host").select(
-        "_host", ((F.col("total") + F.col("host_strength") * everything) / (F.col("n") + F.col("host_strength"))).alias("host_mean"))
+        "_host", F.col("n").alias("host_n"), F.col("total").alias("host_total"), "host_strength",
+        ((F.col("total") + F.col("host_strength") * everything) / (F.col("n") + F.col("host_strength"))).alias("host_mean"))
     paths = stored(_shrunk(paths.join(hosts, "_host"), F.col("host_mean"), "path")
-                   .select("_host", "_path", "n", "total", "host_mean", "path_strength"), "quality-paths")
-    others = ((F.col("total") - p + F.col("path_strength") * F.col("host_mean")) / (F.col("n") - 1 + F.col("path_strength")))
+                   .select("_host", "_path", "n", "total", "host_n", "host_total", "host_strength", "path_strength"), "quality-paths")
+    other_host = (F.col("host_total") - p + F.col("host_strength") * everything) / (F.col("host_n") - 1 + F.col("host_strength"))
+    others = (F.col("total") - p + F.col("path_strength") * other_host) / (F.col("n") - 1 + F.col("path_strength"))
     return (own.join(paths, ["_host", "_path"]).withColumn("path_quality", F.least(F.greatest(others, F.lit(0.0)), F.lit(1.0)))
             .withColumn("quality", 1 / (1 + F.exp(-(_odds(p) + _odds(F.col("path_quality")) - _odds(F.lit(everything))))))
             .select(*[c for c in names if c.lower() not in ("evidence", "path_quality", "quality")], "evidence", "path_quality", "quality"))
