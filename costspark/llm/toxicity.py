@@ -1,5 +1,9 @@
 """Toxicity by a classifier chain: categories are predicted one after another, and each linear model
-also reads the probabilities of the categories before it."""
+also reads the probabilities of the categories before it.
+
+Labels often say only whether a text is toxic.  The categories before that one are then kinds of toxic
+texts, told apart by the words that mark them.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,7 @@ from costspark.llm.words import PLAIN_WORDS, split_words
 TRAINING_TEXTS = 20_000  # about this many labelled texts are learned from
 TERMS = 200              # words that tell toxic from other texts best
 FOLDS = 3
-
-# Words that tell the kind of a text that people marked as toxic.
-KINDS = {
-    "contempt": ["trash", "pathetic", "worthless", "disgusting"],
-    "name_calling": ["idiot", "stupid", "clown", "scum", "loser", "moron"],
-}
+KINDS = ["first_kind", "second_kind"]
 
 
 @dataclass(frozen=True)
@@ -39,20 +37,39 @@ class ToxicityChain:
         return x[:, len(self.terms):]
 
 
-def _presence(column: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """Which of the ``terms`` each text holds."""
+def _presence(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``terms`` each text holds, and whether it has any word."""
     out = np.zeros((len(column), len(terms)), dtype=np.float32)
+    worded = np.zeros(len(column), dtype=bool)
     for words in split_words(column, PLAIN_WORDS):
+        worded[words.row:words.row + len(words.first) - 1] = np.diff(words.first) > 0
         if len(terms) and len(words.code):
             at = np.minimum(np.searchsorted(terms, words.code), len(terms) - 1)
             hit = terms[at] == words.code
             out[words.row + words.owner[hit], at[hit]] = 1
-    return out
+    return out, worded
+
+
+def _kinds(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Two columns of 0 and 1 that split the toxic texts in two by the words that mark them.
+
+    The split follows the direction in which the marking words of toxic texts vary most.
+    """
+    kinds = np.zeros((len(x), 2))
+    if toxic.any() and not toxic.all():
+        marks = x[:, x[toxic].mean(axis=0) > x[~toxic].mean(axis=0)]
+        own = marks[toxic] - marks[toxic].mean(axis=0)
+        if own.shape[1]:
+            main = np.linalg.eigh(own.T @ own)[1][:, -1]
+            side = own @ (main * np.sign(main[np.abs(main).argmax()])) > 0
+            kinds[np.flatnonzero(toxic), np.where(side, 0, 1)] = 1
+    return kinds
 
 
 def fit_toxicity_chain(texts: DataFrame, categories: list[str], terms: int = TERMS) -> ToxicityChain:
     """Learn from ``texts``: a text column and a 0 or 1 per category, in chain order.
 
+    A single category is preceded by two kinds of it, learned from the texts themselves.
     Models later in the chain are trained on out-of-fold predictions of the earlier ones, so they do
     not trust them more than they deserve.  ``texts`` must be a bounded sample.
     """
@@ -77,22 +94,23 @@ def fit_toxicity_chain(texts: DataFrame, categories: list[str], terms: int = TER
     known = np.sort(np.array([r["word"] for r in best.collect()], dtype=np.int64).view(np.uint64))
 
     def table(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([np.flatnonzero(x).astype(np.int32) for x in _presence(batch.column(0), known)], pa.list_(pa.int32()))]
+        return [pa.array([np.flatnonzero(x).astype(np.int32) for x in _presence(batch.column(0), known)[0]], pa.list_(pa.int32()))]
 
     sample = add_columns(rows, "held array<int>", table).drop("text").toPandas()
     x = np.zeros((len(sample), len(known)))
     for i, held in enumerate(sample["held"]):
         x[i, held] = 1
     fold = np.random.default_rng(5).integers(0, FOLDS, len(x))
-    models = []
-    for category in categories:
-        y = sample[category].to_numpy()
+    models, targets = [], {c: sample[c].to_numpy() for c in categories}
+    if len(categories) == 1:
+        targets = dict(zip(KINDS, _kinds(x, targets[categories[0]] > 0).T)) | targets
+    for y in targets.values():
         models.append(fit_logistic(x, y))
         unseen = np.zeros(len(x))
         for i in range(FOLDS):
             unseen[fold == i] = fit_logistic(x[fold != i], y[fold != i]).predict(x[fold == i])
         x = np.column_stack([x, unseen])
-    return ToxicityChain(known, list(categories), models)
+    return ToxicityChain(known, list(targets), models)
 
 
 def predict_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text") -> DataFrame:
@@ -102,19 +120,21 @@ def predict_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text")
         column = batch.column(batch.schema.get_field_index(text))
         found = np.zeros((len(column), len(chain.categories)))
         for low in range(0, len(column), 2000):
-            found[low:low + 2000] = chain.predict(_presence(column.slice(low, 2000), chain.terms))
-        empty = pc.fill_null(pc.equal(pc.utf8_length(column), 0), True).to_numpy(zero_copy_only=False)
-        return [pa.array(np.where(empty, 0.0, found[:, i])) for i in range(found.shape[1])]
+            held, worded = _presence(column.slice(low, 2000), chain.terms)
+            found[low:low + 2000] = chain.predict(held) * worded[:, None]
+        return [pa.array(found[:, i]) for i in range(found.shape[1])]
 
     return add_columns(docs, ", ".join(f"p_{c} double" for c in chain.categories), make)
 
 
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with the probabilities of both kinds of toxicity and of toxicity as a whole, learned from ``labels``."""
+    marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    texts = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(marked, TRAINING_TEXTS, "doc_id")), "doc_id")  # bounded
+    return predict_toxicity(docs, fit_toxicity_chain(texts, ["toxic"]))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document: contempt, then name calling, then toxicity as a whole."""
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    marked = documents(spark, data_dir, "labels").where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
-    texts = docs.join(F.broadcast(bounded_sample(marked, TRAINING_TEXTS, "doc_id")), "doc_id")  # bounded
-    kinds = {kind: ((F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(words)})\b")).cast("int") for kind, words in KINDS.items()}
-    chain = fit_toxicity_chain(texts.withColumns(kinds), [*KINDS, "toxic"])
-    found = predict_toxicity(docs, chain)
-    return found.select("doc_id", *[f"p_{c}" for c in chain.categories], (F.col("p_toxic") >= 0.5).alias("toxic"))
+    """Toxicity of every document: two kinds of it, then toxicity as a whole."""
+    found = score_toxicity(documents(spark, data_dir).select("doc_id", "text"), documents(spark, data_dir, "labels"))
+    return found.select("doc_id", *[f"p_{c}" for c in [*KINDS, "toxic"]], (F.col("p_toxic") >= 0.5).alias("toxic"))

@@ -12,9 +12,10 @@ from costspark.llm.chat import chat_digests, format_chats, read_chats
 from costspark.llm.frames import documents
 from costspark.llm.language import document_languages
 from costspark.llm.near import drop_near_duplicates, near_duplicates
+from costspark.llm.logistic import Logistic
 from costspark.llm.neighbours import nearest_vectors
-from costspark.llm.quality import document_quality
-from costspark.llm.toxicity import document_toxicity
+from costspark.llm.quality import FEATURES, document_quality, score_documents, score_quality
+from costspark.llm.toxicity import document_toxicity, fit_toxicity_chain, predict_toxicity, score_toxicity
 
 
 def _plain_links(rows, similarity=0.8):
@@ -113,6 +114,49 @@ def test_quality_and_toxicity_agree_with_labels(spark, sf001):
     assert toxic.agg(F.avg((F.col("found").cast("int") == F.col("toxic")).cast("int"))).first()[0] > 0.95
 
 
+def test_quality_and_toxicity_on_unseen_labels(spark, data_root):
+    folder = f"{data_root}/sf0.1"  # half of its labels are enough to learn from
+    docs, labels = documents(spark, folder), documents(spark, folder, "labels")
+    seen, unseen = labels.where("crc32(string(doc_id)) % 2 = 0"), labels.where("crc32(string(doc_id)) % 2 = 1")
+    quality = score_documents(docs, seen).select("doc_id", F.col("quality").alias("found")).join(unseen, "doc_id").where("quality in (0, 1)")
+    assert quality.agg(F.avg(((F.col("found") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.9
+    toxic = score_toxicity(docs, seen).join(unseen, "doc_id").where("toxic in (0, 1)")
+    assert toxic.agg(F.avg(((F.col("p_toxic") >= 0.5).cast("int") == F.col("toxic")).cast("int"))).first()[0] > 0.95
+
+
+def test_kinds_of_toxicity_follow_the_words_of_the_texts(spark):
+    # Texts made up for this test; zib, zob and vak, vek stand for two sets of insults.
+    pick = np.random.default_rng(9)
+    insults = [["zib", "zob"], ["vak", "vek"]]
+    rows = []
+    for i in range(600):
+        words = [f"w{x}" for x in pick.integers(0, 40, 12)]
+        rows.append((i, " ".join(words + (insults[i % 2] if i % 3 == 0 else [])), int(i % 3 == 0)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(1, "you zib zob w1", "x"), (2, "you vak vek w1", "x"), (3, "w1 w2", "x"), (4, None, "x"), (5, "", "x"), (6, "...", "x")],
+                                  "doc_id long, text string, P_TOXIC string")
+    chain = fit_toxicity_chain(labelled, ["toxic"])
+    found = {r["doc_id"]: r for r in predict_toxicity(asked, chain).collect()}
+    assert [found[i]["p_toxic"] > 0.5 for i in range(1, 7)] == [True, True, False, False, False, False]
+    assert {found[1]["p_first_kind"] > 0.5, found[2]["p_first_kind"] > 0.5} == {True, False}
+    assert all((found[i]["p_first_kind"] > 0.5) != (found[i]["p_second_kind"] > 0.5) for i in (1, 2))
+    assert [found[i]["p_toxic"] for i in (4, 5, 6)] == [0, 0, 0]
+    assert predict_toxicity(asked.where("doc_id > 9"), fit_toxicity_chain(labelled.where("doc_id < 0"), ["toxic"])).count() == 0
+
+
+def test_a_document_does_not_vouch_for_its_own_site(spark):
+    # The evidence is set by hand: the share of upper case letters decides.
+    weights = np.zeros(2 * FEATURES + 1)
+    weights[0], weights[-1] = 8.0, -4.0
+    evidence = Logistic(np.zeros(2 * FEATURES), np.ones(2 * FEATURES), weights)
+    rows = [(i, "AB" if i % 2 else "ab", f"s{i % 6}", None) for i in range(60)] + [(100, "AB", "alone", "a"), (101, "ab", "single", "a"), (102, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = {r["doc_id"]: r for r in score_quality(docs, evidence, F.col("source"), F.col("lang")).collect()}
+    assert len(found) == 63 and found[1]["path_quality"] > 0.9 > 0.1 > found[0]["path_quality"]
+    assert abs(found[100]["path_quality"] - found[101]["path_quality"]) < 1e-6
+    assert score_quality(docs.where("doc_id < 0"), evidence, F.col("source"), F.col("lang")).count() == 0
+
+
 def test_chats_come_back_unchanged(spark):
     # Turns made up for this test; some hold the template's own markers.
     texts = ["<|end|>", "<\\|text|> <|turn|>", "", None, "plain <| and <\\\\|", "a\nb"]
