@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from costspark.llm.frames import documents
 from costspark.llm.language import document_languages
 from costspark.llm.near import drop_near_duplicates, near_duplicates
 from costspark.llm.logistic import Logistic
-from costspark.llm.neighbours import nearest_vectors
+from costspark.llm.neighbours import _best, nearest_vectors
 from costspark.llm.quality import FEATURES, document_quality, score_documents, score_quality
 from costspark.llm.toxicity import document_toxicity, fit_toxicity_chain, predict_toxicity, score_toxicity
 
@@ -92,6 +93,23 @@ def test_neighbours_of_unequal_lengths(spark):
     assert hits >= 0.9 * 60 * 20
 
 
+def test_best_candidates_in_the_cells_of_a_query():
+    pick = np.random.default_rng(8)
+    x, query = pick.integers(-2, 3, (300, 4)).astype(float), pick.integers(-2, 3, (40, 4)).astype(float)  # many ties
+    ids, cell = pick.permutation(300), pick.integers(0, 9, 300)
+    cells = [sorted(pick.choice(12, pick.integers(1, 6), replace=False).tolist()) for _ in query]
+    found = _best(pa.table({"id": np.arange(40), "vector": query.tolist(), "cells": cells}), pa.table({"id": ids, "vector": x.tolist(), "cell": cell}), 7)
+    plain = [(q, -s, i) for q in range(40) for s, i in sorted((-(query[q] @ x[i]), int(ids[i])) for i in range(300) if cell[i] in cells[q])[:7]]
+    assert sorted((r["class"], r["score"], r["first"]) for r in found.to_pylist()) == sorted(plain)
+
+
+def test_ties_go_to_the_smaller_id_and_no_vectors_find_none(spark):
+    docs = spark.createDataFrame([(i, [1.0, float(i % 2)]) for i in range(8)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(docs, F.col("vec_id") == 3, top=5).orderBy("rank").collect()
+    assert [r["id"] for r in found] == [1, 5, 7, 0, 2]
+    assert nearest_vectors(docs.where("vec_id > 9"), F.lit(True)).count() == 0
+
+
 def test_few_vectors_find_all_others(spark):
     x = np.random.default_rng(7).normal(size=(15, 24))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
