@@ -14,7 +14,7 @@ from costspark.llm.frames import documents
 from costspark.llm.language import document_languages
 from costspark.llm.near import drop_near_duplicates, near_duplicates
 from costspark.llm.logistic import Logistic
-from costspark.llm.neighbours import _best, nearest_vectors
+from costspark.llm.neighbours import MOST_BUCKETS, _best, _near_cells, _turns, _unit, nearest_vectors
 from costspark.llm.quality import FEATURES, document_quality, score_documents, score_quality
 from costspark.llm.toxicity import document_toxicity, fit_toxicity_chain, predict_toxicity, score_toxicity
 
@@ -103,6 +103,14 @@ def test_best_candidates_in_the_cells_of_a_query():
     assert sorted((r["class"], r["score"], r["first"]) for r in found.to_pylist()) == sorted(plain)
 
 
+def test_queries_are_sent_to_few_buckets_however_many_vectors_there_are():
+    x = _unit(np.random.default_rng(8).normal(size=(20, 64)))
+    for rows in (10 ** 5, 10 ** 7, 10 ** 9):
+        sent = len(_near_cells(x, 0, _turns(rows, 64), 0.1)[0])
+        assert len(x) <= sent <= 128 * len(x)
+    assert all((2 * width) ** (_turns(10 ** 9, width) - 1) <= max(MOST_BUCKETS, 2 * width) for width in (2, 4, 16, 64, 1024))
+
+
 def test_ties_go_to_the_smaller_id_and_no_vectors_find_none(spark):
     docs = spark.createDataFrame([(i, [1.0, float(i % 2)]) for i in range(8)], "vec_id long, embedding array<double>")
     found = nearest_vectors(docs, F.col("vec_id") == 3, top=5).orderBy("rank").collect()
