@@ -18,22 +18,21 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costspark.operators import similarity, tfidf
+from costspark.operators import forest, similarity, tfidf
 from costspark.session import new_folder, store_result, stored_results, write_snapshot
 
 # Forest settings: 100 trees on bootstrap samples, all features tried at each
-# split, depth as deep as the engine allows, fixed seed.
+# split, depth of at most 30, fixed seed.
 NUM_TREES = 100
 MAX_DEPTH = 30
 SEED = 42
 
 # Part of the key of stored models: change it whenever features or fitting change,
 # so models stored by earlier code are not reused.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,12 @@ class ForestParams:
     num_trees: int = NUM_TREES
     max_depth: int = MAX_DEPTH
     seed: int = SEED
-    max_bins: int = 32
-    max_memory_mb: int = 256
 
 
 @dataclass
 class RateModel:
     vocab: tfidf.Vocabulary
-    forest: RandomForestRegressionModel
+    forest: DataFrame  # its nodes, see costspark.operators.forest
     vectors: DataFrame
     stats: dict
     folder: str | None = None  # where the model is stored, with the texts that it has scored
@@ -64,15 +61,19 @@ class RateModel:
         sized = VectorSizeHint(inputCol="dense", size=max(self.vocab.size, 1), handleInvalid="optimistic").transform(j)
         return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("dense")
 
-    def _predicted(self, texts: DataFrame, text_col: str) -> DataFrame:
+    def _predicted(self, vectors: DataFrame) -> DataFrame:
+        """``text`` and ``predicted_rate`` (floored at 0) for distinct texts with their ``vec``."""
+        return forest.predict(self.forest, vectors, max(self.vocab.size, 1)).select(
+            "text", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_rate"))
+
+    def _vectors(self, texts: DataFrame, text_col: str) -> DataFrame:
         if self.forest is None or self.vectors is None:
             raise ValueError("the rate model is not fitted")
-        return self.forest.transform(self.features(texts, text_col)).select(
-            "text", "vec", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_rate"))
+        return write_snapshot(self.features(texts, text_col).select("text", "vec"), new_folder(texts.sparkSession, "work/asked_vectors"))
 
     def predict_rates(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """``text`` and ``predicted_rate`` (floored at 0) per distinct text."""
-        return self._predicted(texts, text_col).drop("vec")
+        return self._predicted(self._vectors(texts, text_col))
 
     def predict_texts(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """``text``, ``predicted_rate`` (floored at 0) and ``confidence`` per distinct text.
@@ -96,15 +97,15 @@ class RateModel:
         return known.join(asked, "text", "left_semi").dropDuplicates(["text"])
 
     def _scored(self, texts: DataFrame, text_col: str) -> DataFrame:
-        pred = self._predicted(texts, text_col)
-        conf = similarity.best_match(pred.filter(F.size("vec") > 0).select("text", "vec"),
-                                     self.vectors, max(self.vocab.size, 1))
+        vectors = self._vectors(texts, text_col)
+        pred = self._predicted(vectors)
+        conf = similarity.best_match(vectors.filter(F.size("vec") > 0), self.vectors, max(self.vocab.size, 1))
         return (pred.join(conf, "text", "left")
                 .select("text", "predicted_rate", F.coalesce("confidence", F.lit(0.0)).alias("confidence")))
 
     def save(self, path: str) -> None:
         spark = self.vectors.sparkSession
-        self.forest.write().save(f"{path}/forest")
+        self.forest.write.parquet(f"{path}/forest")
         self.vocab.to_df(spark).coalesce(1).write.parquet(f"{path}/vocabulary")
         self.vectors.write.parquet(f"{path}/vectors")
         stats = dict(self.stats, n_texts=self.vocab.n_texts)
@@ -117,8 +118,7 @@ class RateModel:
         vocab = tfidf.Vocabulary(tuple(r["term"] for r in rows), tuple(r["freq"] for r in rows),
                                  tuple(r["doc_freq"] for r in rows), tuple(r["idf"] for r in rows),
                                  stats["n_texts"])
-        forest = RandomForestRegressionModel.load(f"{path}/forest")
-        return cls(vocab, forest, spark.read.parquet(f"{path}/vectors"), stats, path)
+        return cls(vocab, spark.read.parquet(f"{path}/forest"), spark.read.parquet(f"{path}/vectors"), stats, path)
 
 
 def fit(catalog: DataFrame, params: ForestParams = ForestParams(),
@@ -134,21 +134,11 @@ def fit(catalog: DataFrame, params: ForestParams = ForestParams(),
     rows_total = catalog.count()
     rates = training.agg(F.min("rate").alias("lo"), F.max("rate").alias("hi")).first()
     model = RateModel(vocab, None, None, {})
-    feats = model.features(training)
-    vectors = feats.filter(F.size("vec") > 0).select("text", "vec")
-    train = training.select("text", F.col("rate").alias("label")).join(feats.select("text", "features"), "text")
-    # Every pass of the tree learner scans the training rows; spread them over
-    # all cores explicitly, as adaptive execution would merge a small input
-    # into one partition and serialise the whole fit.
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    train = train.select("features", "label").repartition(parallelism).persist()
-    forest = RandomForestRegressor(
-        numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed,
-        featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, maxBins=params.max_bins,
-        impurity="variance", minInstancesPerNode=1, cacheNodeIds=True, checkpointInterval=10,
-        maxMemoryInMB=params.max_memory_mb,
-    ).fit(train)
-    train.unpersist()
+    feats = write_snapshot(model.features(training).select("text", "vec"), new_folder(catalog.sparkSession, "work/training_vectors"))
+    vectors = feats.filter(F.size("vec") > 0)
+    train = training.select("text", F.col("rate").alias("label")).join(feats, "text").select(
+        F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w"), "label")
+    nodes = forest.fit(train, params.num_trees, params.max_depth, params.seed)
     stats = {"rows_used": rows_used, "rows_excluded": rows_total - rows_used,
              "vocabulary_size": vocab.size, "min_rate": rates["lo"], "max_rate": rates["hi"]}
-    return RateModel(vocab, forest, vectors, stats)
+    return RateModel(vocab, nodes, vectors, stats)

@@ -29,7 +29,8 @@ _CHUNK_ROWS = 1024    # vectors held in dense form at once
 _ROUNDING = 1e-12
 
 
-def _dense(indices: pa.Array, weights: pa.Array, width: int) -> np.ndarray:
+def dense(indices: pa.Array, weights: pa.Array, width: int) -> np.ndarray:
+    """Sparse vectors as rows of a matrix with ``width`` columns."""
     out = np.zeros((len(indices), width))
     rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy(zero_copy_only=False))
     out[rows, indices.flatten().to_numpy()] = weights.flatten().to_numpy()
@@ -51,12 +52,12 @@ def _search(asked: DataFrame, catalog: DataFrame, width: int, group_rows: int) -
     def compare(requests: pa.Table, entries: pa.Table) -> pa.Table:
         best = np.zeros(len(requests))
         for known in entries.select(["idx", "w"]).to_batches(_CHUNK_ROWS):
-            block = _dense(known.column(0), known.column(1), width).T
+            block = dense(known.column(0), known.column(1), width).T
             at = 0
             for some in requests.select(["idx", "w"]).to_batches(_CHUNK_ROWS):
                 own = best[at:at + len(some)]
                 if len(some) and len(known):
-                    np.maximum(own, (_dense(some.column(0), some.column(1), width) @ block).max(axis=1), out=own)
+                    np.maximum(own, (dense(some.column(0), some.column(1), width) @ block).max(axis=1), out=own)
                 at += len(some)
         return pa.table({"key": requests["key"], "confidence": np.clip(best, 0.0, 1.0)})
 
@@ -95,7 +96,7 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
         bounds, first = shared.value
         for batch in batches:
             for part in (batch.slice(at, _CHUNK_ROWS) for at in range(0, len(batch), _CHUNK_ROWS)):
-                top = (_dense(part.column(1), part.column(2), width) @ bounds).argmax(axis=1).tolist()
+                top = (dense(part.column(1), part.column(2), width) @ bounds).argmax(axis=1).tolist()
                 home = [first[max(0, bisect_right(first, (order, n_blocks)) - 1)][1] for order in part.column(3).to_pylist()]
                 blocks = pa.array([list({a, b}) if order else [] for a, b, order in zip(top, home, part.column(3).to_pylist())], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], blocks], names=["key", "idx", "w", "blocks"])
@@ -106,7 +107,7 @@ def best_match(requests: DataFrame, catalog: DataFrame, width: int, key_col: str
         for batch in batches:
             for part in (batch.slice(at, _CHUNK_ROWS) for at in range(0, len(batch), _CHUNK_ROWS)):
                 best = np.minimum(part.column(3).to_numpy(), 1 - _ROUNDING)
-                above = (_dense(part.column(1), part.column(2), width) @ bounds > best[:, None] + _ROUNDING) & (best < 1 - 2 * _ROUNDING)[:, None]
+                above = (dense(part.column(1), part.column(2), width) @ bounds > best[:, None] + _ROUNDING) & (best < 1 - 2 * _ROUNDING)[:, None]
                 blocks = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(above.sum(axis=1))], pa.int32()), pa.array(np.nonzero(above)[1], pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], blocks], names=["key", "idx", "w", "blocks"])
 
