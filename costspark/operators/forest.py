@@ -45,7 +45,8 @@ def _sampled(training: DataFrame, trees: int, seed: int) -> DataFrame:
             if not len(batch):
                 continue
             label, copies, vector, row = (batch.column(i).to_numpy() for i in range(2, 6))
-            drawn = np.array([np.random.default_rng([seed, key]).poisson(c, trees) for key, c in zip(row.view(np.uint64).tolist(), copies)], float)
+            keys = np.c_[np.full(len(row), seed, np.uint32), row.view(np.uint32).reshape(-1, 2)]
+            drawn = np.array([np.random.default_rng(key).poisson(c, trees) for key, c in zip(keys, copies)], float)
             first = np.flatnonzero(np.r_[True, vector[1:] != vector[:-1]])
             n, total = np.add.reduceat(drawn, first), np.add.reduceat(drawn * label[:, None], first)
             for tree in range(trees):
@@ -68,7 +69,8 @@ def _split(rows: DataFrame) -> DataFrame:
                .select(*node, "term", "weight", F.sum("n").over(falling).alias("above"), F.sum("total").over(falling).alias("total"),
                        F.coalesce(F.lead("weight").over(falling), F.lit(0.0)).alias("next")))
     off = F.col("total") - F.col("value") * F.col("above")
-    gain = off * off * (1 / F.col("above") + 1 / (F.col("count") - F.col("above")))
+    # In single precision, so that splits of the same texts by different terms are equal, however their sums were rounded.
+    gain = (F.abs(off) * F.sqrt(1 / F.col("above") + 1 / (F.col("count") - F.col("above")))).cast("float")
     middle = (F.col("weight") + F.col("next")) / 2
     threshold = F.when(middle < F.col("weight"), middle).otherwise(F.col("next"))
     return (weights.join(whole, node).where(F.col("above") < F.col("count"))
@@ -92,8 +94,9 @@ def _grow(rows: pa.Table, max_depth: int) -> pa.Table:
         value = np.bincount(place, total) / count
         off = total - value[place] * n
         # Entries by node and term, heaviest first, with what lies at or above each weight.
-        order = np.argsort(place[owner], kind="stable")
-        row, own, t, w = owner[order], place[owner[order]], term[order], weight[order]
+        within = place[owner]
+        order = np.argsort(within.astype(np.uint16) if len(nodes) < 1 << 16 else within, kind="stable")  # short numbers sort much faster
+        row, own, t, w = owner[order], within[order], term[order], weight[order]
         new = np.r_[True, (own[1:] != own[:-1]) | (t[1:] != t[:-1])][:len(own)]
         first, run = np.flatnonzero(new), np.cumsum(new) - 1
 
@@ -104,9 +107,10 @@ def _grow(rows: pa.Table, max_depth: int) -> pa.Table:
         more, off_more = above(n[row]), above(off[row])
         lower = np.r_[np.where(new[1:], 0.0, w[1:]), 0.0][:len(own)]  # texts without the term weigh 0
         rest = count[own] - more
-        gain = np.where((lower < w) & (rest > 0), off_more ** 2 * (1 / more + 1 / np.maximum(rest, 1)), -1.0)
-        best = np.full(len(nodes), -1.0)
-        np.maximum.at(best, own, gain)
+        gain = np.where((lower < w) & (rest > 0), np.abs(off_more) * np.sqrt(1 / more + 1 / np.maximum(rest, 1)), -1.0).astype(np.float32)  # as in _split
+        best = np.full(len(nodes), -1.0, np.float32)
+        starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]][:len(own)])
+        best[own[starts]] = np.maximum.reduceat(gain, starts) if len(starts) else -1.0
         mixed = np.bincount(place, np.abs(off) > 1e-12 * np.abs(total)) > 0
         hit = np.flatnonzero((gain == best[own]) & (gain >= 0) & mixed[own] & (depth < max_depth))
         split, one = np.unique(own[hit], return_index=True)

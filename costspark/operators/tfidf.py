@@ -17,10 +17,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costspark.functions.text import feature_text, terms
+from costspark.functions.text import feature_text, run_lengths, term_starts, with_pairs, words
 
 MAX_TERMS = 500
 
@@ -50,11 +51,26 @@ class Vocabulary:
         return len(self.terms)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        rows = [(t, i, f, d, w) for i, (t, f, d, w) in
-                enumerate(zip(self.terms, self.freq, self.doc_freq, self.idf))]
-        return spark.createDataFrame(rows, "term string, index int, freq long, doc_freq long, idf double")
+        return spark.createDataFrame(pa.table({
+            "term": pa.array(self.terms, pa.string()), "index": pa.array(range(self.size), pa.int32()),
+            "freq": pa.array(self.freq, pa.int64()), "doc_freq": pa.array(self.doc_freq, pa.int64()),
+            "idf": pa.array(self.idf, pa.float64())}))
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """Distinct texts dealt out over all cores: splitting even a small table of texts is long work."""
+    spark = texts.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return texts.repartition(tasks, "text")
+
+
+def count_terms(texts: DataFrame, *keys: str) -> DataFrame:
+    """Per row of ``texts``, each term of its ``text`` with its count; the work grows in step with the text."""
+    # The words are a column of their own, so that a text is searched for them once.
+    split = texts.select(*keys, words(F.col("text")).alias("words"))
+    ordered = split.select(*keys, F.sort_array(with_pairs(F.col("words"))).alias("t")).withColumn("starts", term_starts("t"))
+    return ordered.select(*keys, F.explode(run_lengths("t", "starts")).alias("e")).select(*keys, "e.term", "e.count")
+
 
 def fit_vocabulary(training: DataFrame, max_terms: int = MAX_TERMS) -> Vocabulary:
     """Top ``max_terms`` terms by total count, ties by term, with smoothed IDF.
@@ -62,12 +78,10 @@ def fit_vocabulary(training: DataFrame, max_terms: int = MAX_TERMS) -> Vocabular
     Texts are grouped first, so each distinct text is split once and weighted
     by how often it occurs.  Only the kept terms reach the driver.
     """
-    per_text = training.groupBy("text").agg(F.count(F.lit(1)).alias("n"))
+    per_text = _spread(training.groupBy("text").agg(F.count(F.lit(1)).alias("n")))
     n_texts = training.count()
-    per_term = (per_text.select("text", "n", F.explode(terms(F.col("text"))).alias("term"))
-                .groupBy("text", "term").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n")))
-    stats = per_term.groupBy("term").agg(F.sum(F.col("c") * F.col("n")).alias("freq"),
-                                         F.sum("n").alias("doc_freq"))
+    stats = count_terms(per_text, "n").groupBy("term").agg(
+        F.sum(F.col("count") * F.col("n")).alias("freq"), F.sum("n").alias("doc_freq"))
     kept = stats.orderBy(F.desc("freq"), F.asc("term")).limit(max_terms).collect()
     kept = sorted(kept, key=lambda r: r["term"].encode("utf-8"))
     idf = tuple(math.log((1 + n_texts) / (1 + r["doc_freq"])) + 1.0 for r in kept)
@@ -79,16 +93,12 @@ def text_vectors(texts: DataFrame, vocab: Vocabulary, text_col: str = "text") ->
     """Distinct texts with their unit TF-IDF ``vec``: ``array<struct<index, term, weight>>``.
 
     Sorted by vocabulary index.  Texts with no vocabulary term are left out;
-    their vector is zero.  The distinct step partitions by text, and the
-    broadcast vocabulary join and both aggregates keep that partitioning, so
-    the whole computation costs one shuffle.
+    their vector is zero.  The distinct texts are partitioned by text, and the
+    broadcast vocabulary join and the aggregate keep that partitioning.
     """
-    spark = texts.sparkSession
-    d = texts.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).distinct()
-    terms_df = d.select("text", F.explode(terms(F.col("text"))).alias("term"))
-    known = terms_df.join(F.broadcast(vocab.to_df(spark).select("term", "index", "idf")), "term")
-    counted = known.groupBy("text", "term", "index", "idf").agg(F.count(F.lit(1)).alias("c"))
-    raw = counted.withColumn("raw", F.col("c") * F.col("idf"))
+    d = _spread(texts.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).distinct())
+    known = count_terms(d, "text").join(F.broadcast(vocab.to_df(texts.sparkSession).select("term", "index", "idf")), "term")
+    raw = known.withColumn("raw", F.col("count") * F.col("idf"))
     per_text = raw.groupBy("text").agg(
         F.array_sort(F.collect_list(F.struct("index", "term", "raw"))).alias("entries"))
     # Summed in term order, so that equal texts get equal vectors to the last digit.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from costspark.functions import labels as L
 from costspark.functions.numbers import is_plain_number
 from costspark.functions.text import feature_text as feature_text_expr
-from costspark.functions.text import MISSING_DESCRIPTION, run_lengths, term_starts, terms
+from costspark.functions.text import MISSING_DESCRIPTION
 from costspark.operators import similarity, tfidf
+from costspark.operators.tfidf import count_terms
 from costspark.session import table
 
 
@@ -65,12 +66,6 @@ def text_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_terms(_request_texts(spark, data_dir), "request_id")
 
 
-def count_terms(texts: DataFrame, key: str) -> DataFrame:
-    """Per row of ``texts``, each term of its ``text`` with its count; the work grows in step with the text."""
-    ordered = texts.select(key, F.sort_array(terms(F.col("text"))).alias("t")).withColumn("starts", term_starts("t"))
-    return ordered.select(key, F.explode(run_lengths("t", "starts")).alias("e")).select(key, "e.term", "e.count")
-
-
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's vocabulary: up to 500 most frequent catalog terms with smoothed IDF."""
     training = tfidf.training_rows(table(spark, data_dir, "rate_entries"))

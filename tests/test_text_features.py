@@ -106,3 +106,9 @@ def test_search_without_tolerance_is_exact(spark):
     assert approx["Steel bar Nairobi"] >= 0.999
     for k, v in exact.items():
         assert approx[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_few_texts_are_split_on_all_cores(spark):
+    vocab = tfidf.fit_vocabulary(tfidf.training_rows(_catalog(spark)))
+    texts = spark.createDataFrame([(f"paint {i}",) for i in range(50)], "text string")
+    assert tfidf.text_vectors(texts, vocab).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
