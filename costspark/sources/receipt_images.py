@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 TEXT_SCHEMA = "path string, text string, error string"
+TASKS_PER_CORE = 16
 
 
 def tesseract_recognizer() -> Callable[[bytes], str]:
@@ -34,6 +35,8 @@ def extract_texts(spark: SparkSession, folder: str, recognize: Callable[[bytes],
                   file_glob: str = "*") -> DataFrame:
     """One row per image file of ``folder``: ``path``, recognised ``text`` or ``error``."""
     images = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder)
+    # Spark reads a few small files per task, which then takes longer to start than to run.
+    images = images.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def run(batches):
         for pdf in batches:
