@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from costspark.functions.numbers import parse_plain_number, is_plain_number
 from costspark.functions.text import MISSING_DESCRIPTION
+from costspark.operators.joins import only_requested
 
 # Header fragments that mark a role, matched case-insensitively as substrings.
 DESCRIPTION_HINTS = ("desc", "item")
@@ -108,3 +109,16 @@ def preview(lines: DataFrame, n: int = 10, order_col: str = "line_no") -> DataFr
     """
     w = Window.partitionBy("bill_id").orderBy(order_col)
     return lines.withColumn("preview_rank", F.row_number().over(w)).filter(F.col("preview_rank") <= n)
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Lines that occur more than once with identical values, with their ``copies``.
+
+    Copies share their bill and line number, so these are counted first; only lines whose numbers
+    repeat are compared as a whole.  Rows are dealt out before they are counted, because hardly any
+    of them could be merged earlier and each task would hold all of its input.
+    """
+    key, values = ["bill_id", "line_no"], ["item_ref", "description", "unit", "quantity", "loaded_at"]
+    repeated = lines.select(*key).repartition(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    copies = only_requested(lines, repeated, key).repartition(*key).groupBy(*key, *values).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.filter("copies > 1").select(*key, "copies", *values)

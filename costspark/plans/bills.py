@@ -83,6 +83,4 @@ def bill_workbook_sink(spark: SparkSession, data_dir: str, sheet: str = "Priced_
 
 def bill_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpriced bill lines that were uploaded more than once with identical values."""
-    values = ["bill_id", "line_no", "item_ref", "description", "unit", "quantity", "loaded_at"]
-    copies = table(spark, data_dir, "bill_lines").groupBy(*values).agg(F.count(F.lit(1)).alias("copies"))
-    return copies.filter("copies > 1").select("bill_id", "line_no", "copies", *values[2:])
+    return BL.repeated_lines(table(spark, data_dir, "bill_lines"))

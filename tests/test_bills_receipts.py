@@ -71,3 +71,31 @@ def test_reviewed_receipts(spark):
     accepted, rejected = R.reviewed_entries(receipts, reviews, locs)
     assert sorted((r["review_id"], r["description"]) for r in accepted.collect()) == [(1, "Cement bag"), (4, " ")]
     assert {r["review_id"]: r["reason"] for r in rejected.collect()} == {2: "rate", 3: "receipt"}
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_counted(spark, capsys):
+    schema = "bill_id long, line_no long, item_ref string, description string, unit string, quantity string, loaded_at timestamp"
+    rows = [(1, 1, "a", "Paint", "Ltr", "2", None)] * 3 + [(1, 2, "a", "Paint", "Ltr", "2", None), (2, 1, "a", "Paint", None, "2", None), (2, 1, "a", "paint", None, "2", None)]
+    rows += [(None, None, None, None, None, None, None)] * 2
+    found = BL.repeated_lines(spark.createDataFrame(rows, schema))
+    assert {(r["bill_id"], r["line_no"], r["copies"], r["description"]) for r in found.collect()} == {(1, 1, 3, "Paint"), (None, None, 2, None)}
+    found.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line or "HashAggregate" in line]
+    assert "Exchange" in steps[-1]
+
+
+def test_small_images_share_tasks(spark, tmp_path, monkeypatch):
+    from costspark.sources import receipt_images
+
+    monkeypatch.setattr(receipt_images, "TASKS_PER_CORE", 1)
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(3 * cores):
+        (tmp_path / f"{i}.txt").write_bytes(b"text %d" % i)
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        found = receipt_images.extract_texts(spark, str(tmp_path), bytes.decode)
+        assert found.rdd.getNumPartitions() == cores
+        assert {r["text"] for r in found.collect()} == {f"text {i}" for i in range(3 * cores)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
