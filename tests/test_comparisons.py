@@ -61,3 +61,10 @@ def test_prices_from_bills_are_added_once(spark, folder):
     lines, bills, catalog, locations = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("priced_lines", "bills", "rate_entries", "locations"))
     grown = catalog.unionByName(found.drop("lines", "bills"))
     assert catalog_upkeep.billed_prices(lines, bills, grown, locations).count() == 0
+
+
+def test_lines_of_unchanged_items_are_dropped_before_the_shuffle(spark, sf0001, capsys):
+    comparisons.catalog_change_impact(spark, sf0001).explain()
+    scan_first = capsys.readouterr().out.split("bill_lines.parquet")[0].splitlines()
+    above = next(i for i in range(len(scan_first) - 1, -1, -1) if "Exchange" in scan_first[i] or "LeftSemi" in scan_first[i])
+    assert "LeftSemi" in scan_first[above]
