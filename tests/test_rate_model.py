@@ -115,6 +115,20 @@ def test_stream_quotes_equal_batch_quotes_after_restart(spark, model):
     assert a == b and len(a) == 4
 
 
+def test_waiting_request_files_are_quoted_together_up_to_a_size(spark, model):
+    from costspark.streaming import quotes
+
+    locs = spark.createDataFrame([("Nairobi",)], "location string")
+    src = tempfile.mkdtemp()
+    for i in range(3):
+        spark.createDataFrame([(i, "Wall paint", "Nairobi", 2.0, None)], quotes.REQUEST_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    for limit, batches in ((quotes.BATCH_BYTES, 1), (1, 3)):
+        sink = os.path.join(tempfile.mkdtemp(), "quotes")
+        found = quotes.run(spark, src + "/*", _catalog(spark), locs, model, sink, batch_bytes=limit)
+        assert sorted(r["request_id"] for r in found.collect()) == [0, 1, 2]
+        assert len([name for name in os.listdir(sink) if name.startswith("batch_id=")]) == batches
+
+
 def test_price_then_fit_changes_one_category_per_bill(spark, model):
     from costspark.operators.budget import LineColumns
     from costspark.plans.budget import fit_bills
