@@ -60,7 +60,9 @@ class Vocabulary:
 def _spread(texts: DataFrame) -> DataFrame:
     """Distinct texts dealt out over all cores: splitting even a small table of texts is long work."""
     spark = texts.sparkSession
-    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # One part more than other shuffles have: Spark leaves out a second shuffle into as many parts by the same
+    # key, and then merges the small parts of the first one into a single task.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
     return texts.repartition(tasks, "text")
 
 

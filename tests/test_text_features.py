@@ -112,3 +112,15 @@ def test_few_texts_are_split_on_all_cores(spark):
     vocab = tfidf.fit_vocabulary(tfidf.training_rows(_catalog(spark)))
     texts = spark.createDataFrame([(f"paint {i}",) for i in range(50)], "text string")
     assert tfidf.text_vectors(texts, vocab).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_few_texts_are_split_on_all_cores_whatever_the_number_of_shuffle_partitions(spark):
+    vocab = tfidf.fit_vocabulary(tfidf.training_rows(_catalog(spark)))
+    texts = spark.createDataFrame([(f"paint {i}",) for i in range(50)], "text string")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (cores, 2 * cores, 3 * cores):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert tfidf.text_vectors(texts, vocab).rdd.getNumPartitions() >= cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
