@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costspark.operators import forest, similarity, tfidf
-from costspark.session import new_folder, store_result, stored_results, write_snapshot
+from costspark.session import new_folder, one_row, store_result, stored_results, write_snapshot
 
 # Forest settings: 100 trees on bootstrap samples, all features tried at each
 # split, depth of at most 30, fixed seed.
@@ -50,13 +50,16 @@ class RateModel:
     stats: dict
     folder: str | None = None  # where the model is stored, with the texts that it has scored
 
-    def features(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
-        """Distinct texts of ``texts`` with a ``features`` vector (zero when no term is known)."""
+    def sparse_features(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
+        """Distinct texts of ``texts`` with their ``vec`` (empty when no term is known)."""
         d = texts.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).distinct()
         vecs = tfidf.text_vectors(d, self.vocab)
-        j = d.join(vecs, "text", "left")
-        vec = F.coalesce(F.col("vec"), F.array().cast(vecs.schema["vec"].dataType))
-        j = j.select("text", vec.alias("vec"), array_to_vector(tfidf.dense_features(vec, self.vocab.size)).alias("dense"))
+        return d.join(vecs, "text", "left").select(
+            "text", F.coalesce(F.col("vec"), F.array().cast(vecs.schema["vec"].dataType)).alias("vec"))
+
+    def features(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
+        """Distinct texts of ``texts`` with a ``features`` vector (zero when no term is known)."""
+        j = self.sparse_features(texts, text_col).withColumn("dense", array_to_vector(tfidf.dense_features(F.col("vec"), self.vocab.size)))
         # A text has few of the terms; the assembler keeps only those.
         sized = VectorSizeHint(inputCol="dense", size=max(self.vocab.size, 1), handleInvalid="optimistic").transform(j)
         return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("dense")
@@ -69,7 +72,7 @@ class RateModel:
     def _vectors(self, texts: DataFrame, text_col: str) -> DataFrame:
         if self.forest is None or self.vectors is None:
             raise ValueError("the rate model is not fitted")
-        return write_snapshot(self.features(texts, text_col).select("text", "vec"), new_folder(texts.sparkSession, "work/asked_vectors"))
+        return write_snapshot(self.sparse_features(texts, text_col), new_folder(texts.sparkSession, "work/asked_vectors"))
 
     def predict_rates(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """``text`` and ``predicted_rate`` (floored at 0) per distinct text."""
@@ -109,7 +112,7 @@ class RateModel:
         self.vocab.to_df(spark).coalesce(1).write.parquet(f"{path}/vocabulary")
         self.vectors.write.parquet(f"{path}/vectors")
         stats = dict(self.stats, n_texts=self.vocab.n_texts)
-        spark.createDataFrame([(json.dumps(stats),)], "stats string").coalesce(1).write.parquet(f"{path}/stats")
+        one_row(spark, stats=json.dumps(stats)).write.parquet(f"{path}/stats")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RateModel":
@@ -134,7 +137,7 @@ def fit(catalog: DataFrame, params: ForestParams = ForestParams(),
     rows_total = catalog.count()
     rates = training.agg(F.min("rate").alias("lo"), F.max("rate").alias("hi")).first()
     model = RateModel(vocab, None, None, {})
-    feats = write_snapshot(model.features(training).select("text", "vec"), new_folder(catalog.sparkSession, "work/training_vectors"))
+    feats = write_snapshot(model.sparse_features(training), new_folder(catalog.sparkSession, "work/training_vectors"))
     vectors = feats.filter(F.size("vec") > 0)
     train = training.select("text", F.col("rate").alias("label")).join(feats, "text").select(
         F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w"), "label")

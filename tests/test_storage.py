@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costspark.operators import catalog as C
 from costspark.plans.catalog import load_or_seed
-from costspark.session import fingerprint, read_if_complete
+from costspark.session import fingerprint, read_if_complete, store_result, stored_result
 from costspark.sources.catalog_csv import MissingColumnsError, TITLE_HEADERS, read_catalog_csv, write_catalog_csv
 from costspark.sources.workbook import read_first_sheet, read_workbooks, sheet_rows, write_workbooks, write_xlsx, xlsx_bytes
 from costspark.streaming import catalog_changes
@@ -189,3 +189,11 @@ def test_only_a_missing_table_counts_as_missing(spark):
         file.write(b"not a table")
     with pytest.raises(Exception):
         read_if_complete(spark, os.path.join(folder, "broken.parquet"))
+
+
+def test_results_are_marked_without_python_workers(spark, tmp_path, monkeypatch):
+    """The mark of a finished result comes from Spark alone, and the result is found by it."""
+    rows = spark.range(3)
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *_, **__: pytest.fail("rows were sent through Python"))
+    store_result(rows, f"{tmp_path}/result")
+    assert sorted(r["id"] for r in stored_result(spark, f"{tmp_path}/result").collect()) == [0, 1, 2]
