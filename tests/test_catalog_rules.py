@@ -75,6 +75,15 @@ def test_two_changes_to_one_entry_are_both_rejected(spark):
     assert sorted(r["reason"] for r in rejects.collect()) == ["conflict", "conflict"]
 
 
+def test_changes_meet_the_catalog_once(spark):
+    """What is rejected is read from the checked changes, not worked out from the catalog again."""
+    cat = spark.createDataFrame([(1, "A", "kg", "Nairobi", 1.0)], CATALOG)
+    ch = spark.createDataFrame([(10, "delete", 5, None, None, None, None)], CHANGES)
+    _, rejects, _ = C.apply_edits(cat, ch)
+    files = rejects.inputFiles()
+    assert files and all("checked_changes" in f for f in files)
+
+
 def test_changes_in_arrival_order(spark):
     cat = spark.createDataFrame([(1, "A", "kg", "Nairobi", 1.0), (2, "B", "kg", "Nairobi", 2.0)], CATALOG)
     ch = spark.createDataFrame([(10, "update", 1, "A2", "m", "Mombasa", 5.0),
