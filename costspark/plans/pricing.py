@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costspark.functions import labels as L
-from costspark.functions.numbers import is_plain_number, money_sum, nan_to_null, parse_plain_number
+from costspark.functions.numbers import money_sum, nan_to_null, plain_number, strip_space
 from costspark.functions.text import feature_text
 from costspark.operators import budget as B
 from costspark.operators import model_store, rate_model, tfidf
@@ -101,11 +101,13 @@ def price_lines(lines: DataFrame, bills: DataFrame, locations: DataFrame,
     known = locations.select(F.col("location").alias("_known"))
     b = bills.select("bill_id", F.col("location").alias("bill_location"))
     j = lines.join(b, "bill_id", "left").join(known, F.col("bill_location") == F.col("_known"), "left")
-    qty_ok = F.col("quantity").isNull() | is_plain_number(F.col("quantity"))
+    # Columns of their own, so that a quantity is trimmed and parsed once for all that needs it.
+    j = j.withColumn("_trimmed", strip_space(F.col("quantity"))).withColumn("_number", plain_number(F.col("_trimmed")))
+    qty_ok = F.col("quantity").isNull() | F.col("_number").isNotNull()
     status_error = (F.when(F.col("_known").isNull(), F.lit(LOCATION_ERROR))
                     .when(~qty_ok, F.lit(QUANTITY_ERROR)))
     j = (j.withColumn("_error", status_error)
-         .withColumn("quantity_value", F.coalesce(parse_plain_number(F.col("quantity")), F.lit(0.0)))
+         .withColumn("quantity_value", F.coalesce(F.col("_number"), F.lit(0.0)))
          .withColumn("text", F.when(F.col("_error").isNull(),
                                     feature_text(F.col("description"), F.col("bill_location")))))
     preds = model.predict_texts(j.select("text"))
@@ -117,7 +119,7 @@ def price_lines(lines: DataFrame, bills: DataFrame, locations: DataFrame,
             .withColumn("Total_Cost", rate * F.col("quantity_value"))
             .withColumn("Confidence_%", L.confidence_percent(conf))
             .withColumn("Status", F.coalesce(F.col("_error"), L.confidence_status(conf)))
-            .drop("_known", "_error", "predicted_rate", "confidence"))
+            .drop("_known", "_trimmed", "_number", "_error", "predicted_rate", "confidence"))
 
 
 def _priced_bills(spark: SparkSession, data_dir: str) -> DataFrame:

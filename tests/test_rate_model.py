@@ -82,6 +82,19 @@ def test_pricing_keeps_every_line_once(spark, model):
         assert r["Total_Cost"] == pytest.approx(r["AI_Rate"] * r["quantity_value"])
 
 
+def test_a_quantity_is_trimmed_and_matched_once(spark, model):
+    """Its error, value and total all come from one number."""
+    locs = spark.createDataFrame([("Nairobi",)], "location string")
+    bills = spark.createDataFrame([(1, "Nairobi")], "bill_id long, location string")
+    lines = spark.createDataFrame([(1, 1, "Wall paint", q) for q in ("\u00a04 ", "4\n", "1e999", " ", "4 m", None)],
+                                  "bill_id long, line_no long, description string, quantity string")
+    priced = price_lines(lines, bills, locs, model)
+    got = {r["quantity"]: (r["quantity_value"], r["Status"].startswith("Error:")) for r in priced.collect()}
+    assert got == {"\u00a04 ": (4.0, False), "4\n": (4.0, False), "1e999": (float("inf"), False), " ": (0.0, True), "4 m": (0.0, True), None: (0.0, False)}
+    plan = priced.select("Total_Cost", "Status")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1 and plan.count("RLIKE") == 1
+
+
 def test_quote_errors(spark, model):
     locs = spark.createDataFrame([("Nairobi",)], "location string")
     req = spark.createDataFrame([(1, "Wall paint", "Nairobi", 2.0), (2, "Wall paint", None, 2.0),
