@@ -93,48 +93,58 @@ def _grow(rows: pa.Table, max_depth: int) -> pa.Table:
         value = np.bincount(place, total) / count
         off = total - value[place] * n
         # Entries by node and term, heaviest first, with what lies at or above each weight.
-        within = place[owner]
-        order = np.argsort(within.astype(np.uint16) if len(nodes) < 1 << 16 else within, kind="stable")  # short numbers sort much faster
-        row, own, t, w = owner[order], within[order], term[order], weight[order]
-        new = np.r_[True, (own[1:] != own[:-1]) | (t[1:] != t[:-1])][:len(own)]
-        first, run = np.flatnonzero(new), np.cumsum(new) - 1
+        own = place.take(owner)
+        order = np.argsort(own.astype(np.uint16) if len(nodes) < 1 << 16 else own, kind="stable")  # short numbers sort much faster
+        owner, own, term, weight = owner.take(order), own.take(order), term.take(order), weight.take(order)
+        held = np.bincount(own, minlength=len(nodes))  # entries of each node
+        new = np.r_[True, (own[1:] != own[:-1]) | (term[1:] != term[:-1])][:len(own)]
+        first = np.flatnonzero(new)
+        run = np.diff(np.r_[first, len(own)])
 
         def above(x):
             sums = np.cumsum(x)
-            return sums - (sums[first] - x[first])[run]
+            return sums - np.repeat(sums[first] - x[first], run)
 
-        more, off_more = above(n[row]), above(off[row])
-        lower = np.r_[np.where(new[1:], 0.0, w[1:]), 0.0][:len(own)]  # texts without the term weigh 0
-        rest = count[own] - more
-        gain = np.where((lower < w) & (rest > 0), off_more ** 2 * (1 / more + 1 / np.maximum(rest, 1)), -1.0)
+        more, off_more = above(n.take(owner)), above(off.take(owner))
+        lower = np.r_[np.where(new[1:], 0.0, weight[1:]), 0.0][:len(own)]  # texts without the term weigh 0
+        rest = np.repeat(count, held) - more
+        gain = np.where((lower < weight) & (rest > 0), off_more ** 2 * (1 / more + 1 / np.maximum(rest, 1)), -1.0)
         best = np.full(len(nodes), -1.0)
-        starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]][:len(own)])
-        best[own[starts]] = np.maximum.reduceat(gain, starts) if len(starts) else -1.0
+        some = np.flatnonzero(held)
+        best[some] = np.maximum.reduceat(gain, (np.cumsum(held) - held)[some]) if len(some) else -1.0
         mixed = np.bincount(place, np.abs(off) > 1e-12 * np.abs(total)) > 0
-        hit = np.flatnonzero((gain == best[own]) & (gain >= 0) & mixed[own] & (depth < max_depth))
+        # Where nothing can be split, no gain is high enough.
+        enough = np.where(mixed & (best >= 0) & (depth < max_depth), best, np.inf)
+        hit = np.flatnonzero(gain == np.repeat(enough, held))
         split, one = np.unique(own[hit], return_index=True)
         hit = hit[one]
         by, threshold = np.full(len(nodes), -1, np.int32), np.zeros(len(nodes))
-        middle = (w[hit] + lower[hit]) / 2
-        by[split], threshold[split] = t[hit], np.where(middle < w[hit], middle, lower[hit])
+        middle = (weight[hit] + lower[hit]) / 2
+        by[split], threshold[split] = term[hit], np.where(middle < weight[hit], middle, lower[hit])
         levels.append(pa.table({"tree": np.full(len(nodes), tree, np.int32), "node": nodes, "term": by, "threshold": threshold, "value": value}))
         # Rows of leaves are done, the others go on to the children.
         heavy = np.zeros(len(n), np.int64)
-        heavy[row[(t == by[own]) & (w > threshold[own])]] = 1
+        heavy[owner[(term == np.repeat(by, held)) & (weight > np.repeat(threshold, held))]] = 1
         going = by[place] >= 0
         at, n, total = (2 * at + heavy)[going], n[going], total[going]
-        kept = going[owner]
-        owner, term, weight = (np.cumsum(going) - 1)[owner[kept]], term[kept], weight[kept]
+        kept = np.flatnonzero(np.repeat(by >= 0, held))
+        owner, term, weight = (np.cumsum(going) - 1).take(owner.take(kept)), term.take(kept), weight.take(kept)
         depth += 1
     return pa.concat_tables(levels)
 
 
-def fit(training: DataFrame, trees: int, max_depth: int, seed: int, node_rows: int = NODE_ROWS) -> DataFrame:
-    """The nodes of a forest grown on ``training``: term numbers ``idx``, their weights ``w`` and ``label``."""
+def fit(training: DataFrame, trees: int, max_depth: int, seed: int, node_rows: int = NODE_ROWS, most_vectors: int | None = None) -> DataFrame:
+    """The nodes of a forest grown on ``training``: term numbers ``idx``, their weights ``w`` and ``label``.
+
+    ``most_vectors`` is a number that the distinct vectors don't exceed, if one is known.  When all of them fit
+    into one node, the samples go straight to the tasks that grow the trees.
+    """
     spark = training.sparkSession
-    rows = write_snapshot(_sampled(training, trees, seed), new_folder(spark, "work/forest_rows"))
-    node, upper = ["tree", "node"], []
-    while True:
+    rows, node, upper = _sampled(training, trees, seed), ["tree", "node"], []
+    by_joins = most_vectors is None or most_vectors > node_rows
+    if by_joins:
+        rows = write_snapshot(rows, new_folder(spark, "work/forest_rows"))
+    while by_joins:
         large = rows.groupBy(*node).count().where((F.col("count") > node_rows) & (F.col("node") < 1 << max_depth))
         if large.isEmpty():
             break

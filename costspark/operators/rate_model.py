@@ -141,7 +141,7 @@ def fit(catalog: DataFrame, params: ForestParams = ForestParams(),
     vectors = feats.filter(F.size("vec") > 0)
     train = training.select("text", F.col("rate").alias("label")).join(feats, "text").select(
         F.col("vec.index").alias("idx"), F.col("vec.weight").alias("w"), "label")
-    nodes = forest.fit(train, params.num_trees, params.max_depth, params.seed)
+    nodes = forest.fit(train, params.num_trees, params.max_depth, params.seed, most_vectors=feats.count())
     stats = {"rows_used": rows_used, "rows_excluded": rows_total - rows_used,
              "vocabulary_size": vocab.size, "min_rate": rates["lo"], "max_rate": rates["hi"]}
     return RateModel(vocab, nodes, vectors, stats)
